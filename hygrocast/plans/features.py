@@ -174,3 +174,43 @@ def add_latest(df: DataFrame, keys: Sequence[str] = ("site_id",), ts: str = "tim
     latest = df.groupBy(*keys).agg(F.max(ts).alias("latest_timestamp"))
     return df.join(latest, list(keys))
 
+
+
+def room_pairs(mart: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Rooms with exactly one temperature and one humidity sensor in the mart.
+
+    Mart names are matched to registry rows of the same site (case
+    ignored) whose kind is temperature or humidity and whose room is set.
+    """
+    reg = (sensors.filter(F.col("kind").isin("temperature", "humidity") & F.col("room").isNotNull()
+                          & F.col("clean_sensor_name").isNotNull())
+           .select("site_id", F.lower("clean_sensor_name").alias("_name"), "room", "kind"))
+    names = mart.select("site_id", "clean_sensor_name").distinct()
+    matched = (names.withColumn("_name", F.lower("clean_sensor_name")).join(reg, ["site_id", "_name"])
+               .select("site_id", "room", "kind", "clean_sensor_name").distinct())
+    per_room = (matched.groupBy("site_id", "room")
+                .agg(F.count(F.when(F.col("kind") == "temperature", 1)).alias("_nt"),
+                     F.count(F.when(F.col("kind") == "humidity", 1)).alias("_nh"),
+                     F.max(F.when(F.col("kind") == "temperature", F.col("clean_sensor_name"))).alias("temp_sensor"),
+                     F.max(F.when(F.col("kind") == "humidity", F.col("clean_sensor_name"))).alias("hum_sensor")))
+    return per_room.filter((F.col("_nt") == 1) & (F.col("_nh") == 1)).drop("_nt", "_nh")
+
+
+def room_indoor(mart: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per room, every bucket in which either sensor of its pair reported."""
+    t = pairs.select("site_id", "room", F.col("temp_sensor").alias("clean_sensor_name"), F.lit("t").alias("_role"))
+    h = pairs.select("site_id", "room", F.col("hum_sensor").alias("clean_sensor_name"), F.lit("h").alias("_role"))
+    m = mart.join(t.unionByName(h), ["site_id", "clean_sensor_name"])
+    return (m.groupBy("site_id", "room", "bucket_15min")
+            .agg(F.max(F.when(F.col("_role") == "t", F.col("avg_value"))).alias("indoor_temp"),
+                 F.max(F.when(F.col("_role") == "h", F.col("avg_value"))).alias("indoor_hum"))
+            .select("site_id", "room", F.col("bucket_15min").cast("timestamp_ntz").alias("timestamp"),
+                    "indoor_temp", "indoor_hum"))
+
+
+def room_feature_matrix(mart: DataFrame, sensors: DataFrame, sites: DataFrame, series_df: DataFrame) -> DataFrame:
+    """The feature matrix per (site, room) pair instead of per site."""
+    keys = ["site_id", "room"]
+    indoor = room_indoor(mart, room_pairs(mart, sensors))
+    joined = join_weather(indoor, sites, series_df, keys=keys)
+    return features_from_joined(joined, keys=keys)
