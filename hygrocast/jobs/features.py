@@ -47,16 +47,22 @@ def filled_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_frame(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
-    """The training frame, stored as a table; stage row counts are logged."""
+    """The training frame, stored as a table; stage row counts are logged.
+
+    The joined indoor/weather rows are stored first: the ordered steps
+    read them twice (rows and per-segment summaries), and reading a
+    stored table is cheaper than recomputing the mart aggregation and
+    the weather expansion for each read.
+    """
     sink: dict = {}
     mart = common.mart(spark, data_dir)
     indoor = fx.observed(indoor_pair(mart, common.selection(spark, data_dir)), "wide", sink)
     joined = fx.observed(fx.join_weather(indoor, common.sites(spark, data_dir),
                                          common.outdoor_series(spark, data_dir)), "joined", sink)
-    matrix = fx.features_from_joined(joined)
     if not store:
-        return matrix
-    stored = common.store(matrix, spark, "feature_matrix")
+        return fx.features_from_joined(joined)
+    joined = common.store(joined, spark, "feature_input")
+    stored = common.store(fx.features_from_joined(joined), spark, "feature_matrix")
     fx.log_observed(sink)
     return stored
 
