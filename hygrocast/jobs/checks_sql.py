@@ -133,9 +133,9 @@ SELECT fetch_id,
        CAST(len(temperature_2m) AS INTEGER) AS len_temp,
        CAST(len(relative_humidity_2m) AS INTEGER) AS len_rh,
        CAST(len(direct_radiation) AS INTEGER) AS len_rad,
-       CAST(len(list_filter(temperature_2m, x -> x IS NULL OR isnan(x)))
-          + len(list_filter(relative_humidity_2m, x -> x IS NULL OR isnan(x)))
-          + len(list_filter(direct_radiation, x -> x IS NULL OR isnan(x))) AS BIGINT) AS nan_count,
+       CAST(len(list_filter(temperature_2m, lambda x: x IS NULL OR isnan(x)))
+          + len(list_filter(relative_humidity_2m, lambda x: x IS NULL OR isnan(x)))
+          + len(list_filter(direct_radiation, lambda x: x IS NULL OR isnan(x))) AS BIGINT) AS nan_count,
        len(temperature_2m) = grid_len AND len(relative_humidity_2m) = grid_len
          AND len(direct_radiation) = grid_len AS valid,
        CAST(to_timestamp(start_epoch) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_ts,
@@ -158,3 +158,150 @@ LATEST_TIMESTAMP_SQL = """
 SELECT site_id, CAST(max(bucket_15min) AT TIME ZONE 'UTC' AS TIMESTAMP) AS latest,
        CAST(max(bucket_15min) AT TIME ZONE 'UTC' AS TIMESTAMP) + INTERVAL 15 MINUTE AS target
 FROM climate_mart GROUP BY 1"""
+
+DAILY_ROOM_CLIMATE_SQL = """
+SELECT site_id, clean_sensor_name, CAST(bucket_15min AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS n, min(CAST(avg_value AS DOUBLE)) AS min_value, avg(CAST(avg_value AS DOUBLE)) AS mean_value,
+       max(CAST(avg_value AS DOUBLE)) AS max_value
+FROM climate_mart WHERE avg_value IS NOT NULL GROUP BY 1, 2, 3"""
+
+HOURLY_ROLLUP_SQL = """
+SELECT site_id, clean_sensor_name, date_trunc('hour', bucket_15min AT TIME ZONE 'UTC') AS hour,
+       count(*) AS n_buckets, avg(CAST(avg_value AS DOUBLE)) AS avg_value
+FROM climate_mart WHERE avg_value IS NOT NULL GROUP BY 1, 2, 3"""
+
+DEDUPE_SENSOR_DATA_SQL = """
+SELECT time, sensor_id, metric, count(*) AS n_copies FROM sensor_data GROUP BY 1, 2, 3"""
+
+DEDUPE_RAW_EVENTS_SQL = """
+SELECT kafka_partition, kafka_offset, any_value(kafka_key) AS kafka_key, any_value(value) AS value,
+       any_value(kafka_timestamp) AS kafka_timestamp
+FROM raw_sensor_events GROUP BY 1, 2"""
+
+TOP_CHATTY_SENSORS_SQL = """
+SELECT day, CAST(rank AS INTEGER) AS rank, sensor_id, n FROM (
+  SELECT day, sensor_id, n, row_number() OVER (PARTITION BY day ORDER BY n DESC, sensor_id) AS rank
+  FROM (SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, sensor_id, count(*) AS n FROM sensor_data GROUP BY 1, 2))
+WHERE rank <= 10"""
+
+UNKNOWN_SENSOR_REPORT_SQL = """
+SELECT lower(trim(sensor_id)) AS sensor_key, count(*) AS n_readings, min(time) AS first_time, max(time) AS last_time
+FROM sensor_data
+WHERE lower(trim(sensor_id)) NOT IN (SELECT lower(trim(sensor_id)) FROM sensors)
+GROUP BY 1"""
+
+SENSOR_GAP_REPORT_SQL = """
+SELECT site_id, clean_sensor_name, prev + INTERVAL 15 MINUTE AS gap_start, b AS gap_end,
+       CAST(floor(epoch(b - prev) / 900) - 1 AS BIGINT) AS missing
+FROM (SELECT site_id, clean_sensor_name, b, lag(b) OVER (PARTITION BY site_id, clean_sensor_name ORDER BY b) AS prev
+      FROM (SELECT DISTINCT site_id, clean_sensor_name, bucket_15min AS b FROM climate_mart))
+WHERE prev IS NOT NULL AND floor(epoch(b - prev) / 900) - 1 >= 4"""
+
+_CLEAN_LOG = """
+valid_log AS (SELECT * FROM forecast_log WHERE predicted_temp IS NOT NULL AND NOT isnan(predicted_temp)),
+latest_log AS (
+  SELECT site_id, room_sensor, target_timestamp,
+         arg_max({'created_at': created_at, 'predicted_temp': predicted_temp, 'predicted_hum': predicted_hum},
+                 (created_at, predicted_temp)) AS b
+  FROM valid_log GROUP BY 1, 2, 3),
+clean AS (
+  SELECT site_id, room_sensor, target_timestamp, b.created_at AS created_at, b.predicted_temp AS predicted_temp,
+         b.predicted_hum AS predicted_hum FROM latest_log)"""
+
+FORECAST_LOG_CLEAN_SQL = "WITH " + _CLEAN_LOG + """
+SELECT c.*, r.n_runs FROM clean c
+JOIN (SELECT site_id, room_sensor, target_timestamp, count(*) AS n_runs FROM forecast_log GROUP BY 1, 2, 3) r
+USING (site_id, room_sensor, target_timestamp)"""
+
+_PAIRS = _CLEAN_LOG + """,
+pairs AS (
+  SELECT c.site_id, c.target_timestamp, c.predicted_temp, CAST(m.avg_value AS DOUBLE) AS actual
+  FROM clean c JOIN climate_mart m
+    ON m.site_id = c.site_id AND m.clean_sensor_name = c.room_sensor
+   AND CAST(m.bucket_15min AT TIME ZONE 'UTC' AS TIMESTAMP) = c.target_timestamp
+  WHERE m.avg_value IS NOT NULL)"""
+
+FORECAST_ACCURACY_SQL = "WITH " + _PAIRS + """,
+g AS (
+  SELECT site_id, count(*) AS n, avg(abs(actual - predicted_temp)) AS mae,
+         avg(predicted_temp - actual) AS bias, sum((actual - predicted_temp) ^ 2) AS sse,
+         sum((actual - m) ^ 2) AS sst
+  FROM (SELECT *, avg(actual) OVER (PARTITION BY site_id) AS m FROM pairs) GROUP BY 1
+  UNION ALL
+  SELECT NULL, count(*), avg(abs(actual - predicted_temp)), avg(predicted_temp - actual),
+         sum((actual - predicted_temp) ^ 2), sum((actual - m) ^ 2)
+  FROM (SELECT *, avg(actual) OVER () AS m FROM pairs))
+SELECT site_id, n, mae, bias,
+       CASE WHEN sst > 1e-9 THEN 1 - sse / sst WHEN sse <= 1e-9 THEN 1.0 ELSE 0.0 END AS r2
+FROM g"""
+
+FORECAST_BIAS_BY_HOUR_SQL = "WITH " + _PAIRS + """
+SELECT CAST(hour(target_timestamp) AS INTEGER) AS hour, count(*) AS n, avg(predicted_temp - actual) AS bias,
+       avg(abs(predicted_temp - actual)) AS mae
+FROM pairs GROUP BY 1"""
+
+WEATHER_COVERAGE_SQL = "WITH " + _SERIES + """,
+sw AS (
+  SELECT s.site_id, w.ts FROM sites s
+  JOIN wseries w ON w.latitude = s.latitude AND w.longitude = s.longitude WHERE w.outdoor_temp IS NOT NULL),
+b AS (SELECT DISTINCT site_id, CAST(bucket_15min AT TIME ZONE 'UTC' AS TIMESTAMP) AS ts FROM climate_mart)
+SELECT b.site_id, count(*) AS n_buckets, count(sw.ts) AS n_with_weather, count(sw.ts) / count(*) AS share
+FROM b LEFT JOIN sw ON sw.site_id = b.site_id AND sw.ts = b.ts GROUP BY 1"""
+
+MOLD_RISK_HOURS_SQL = """
+WITH hum AS (
+  SELECT site_id, lower(clean_sensor_name) AS name, arg_min(room, sensor_id) AS room
+  FROM sensors WHERE kind = 'humidity' AND clean_sensor_name IS NOT NULL GROUP BY 1, 2),
+settings AS (
+  SELECT site_id, room, coalesce(any_value(rh_threshold), 70.0) AS threshold FROM rooms GROUP BY 1, 2)
+SELECT m.site_id, h.room, CAST(m.bucket_15min AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_buckets,
+       0.25 * count(*) FILTER (WHERE CAST(m.avg_value AS DOUBLE) > coalesce(s.threshold, 70.0)) AS hours_above,
+       max(CAST(m.avg_value AS DOUBLE)) AS max_rh
+FROM climate_mart m JOIN hum h ON h.site_id = m.site_id AND h.name = lower(m.clean_sensor_name)
+LEFT JOIN settings s ON s.site_id = m.site_id AND s.room IS NOT DISTINCT FROM h.room
+GROUP BY 1, 2, 3"""
+
+SITE_SENSOR_INVENTORY_SQL = "WITH " + _SELECTION + """
+SELECT s.site_id,
+       (SELECT count(*) FROM rooms r WHERE r.site_id = s.site_id) AS n_rooms,
+       (SELECT count(*) FROM sensors x WHERE x.site_id = s.site_id) AS n_sensors,
+       (SELECT count(*) FROM sensors x WHERE x.site_id = s.site_id AND x.kind = 'temperature') AS n_temp,
+       (SELECT count(*) FROM sensors x WHERE x.site_id = s.site_id AND x.kind = 'humidity') AS n_hum,
+       (SELECT count(DISTINCT clean_sensor_name) FROM climate_mart m WHERE m.site_id = s.site_id) AS n_mart_names,
+       s.site_id IN (SELECT site_id FROM sel) AS has_pair
+FROM sites s"""
+
+LAG_LEAD_FEATURES_SQL = FEATURE_MATRIX_SQL.replace(
+    "WITH ", "WITH ", 1).rsplit("SELECT * FROM features", 1)[0] + """
+SELECT site_id, ts AS timestamp, indoor_temp_lag_1h, indoor_hum_lag_1h, target_temp_1h, target_hum_1h
+FROM shifted"""
+
+CHRONOLOGICAL_SPLIT_SQL = "WITH " + _FEATURES + """
+SELECT site_id, timestamp,
+       CASE WHEN row_number() OVER (PARTITION BY site_id ORDER BY timestamp) <= floor(0.8 * count(*) OVER (PARTITION BY site_id))
+            THEN 'train' ELSE 'test' END AS split
+FROM features"""
+
+PERSISTENCE_BASELINE_SQL = "WITH " + _FEATURES + """,
+split AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY site_id ORDER BY timestamp)
+                      <= floor(0.8 * count(*) OVER (PARTITION BY site_id)) THEN 'train' ELSE 'test' END AS split
+  FROM features),
+site_mean AS (SELECT site_id, avg(target_temp_1h) AS sm FROM split WHERE split = 'train' GROUP BY 1),
+all_mean AS (SELECT avg(target_temp_1h) AS am FROM split WHERE split = 'train'),
+test AS (SELECT * FROM split JOIN site_mean USING (site_id), all_mean WHERE split = 'test')
+SELECT site_id, count(*) AS n_test, avg(abs(target_temp_1h - indoor_temp)) AS mae_last,
+       avg(abs(target_temp_1h - sm)) AS mae_mean FROM test GROUP BY 1
+UNION ALL
+SELECT NULL, count(*), avg(abs(target_temp_1h - indoor_temp)), avg(abs(target_temp_1h - am)) FROM test"""
+
+VENTILATION_WINDOWS_SQL = "WITH " + _JOINED + """,
+pos AS (
+  SELECT site_id, ts, """ + _ah("indoor_temp", "indoor_hum") + " - " + _ah("outdoor_temp", "outdoor_humidity") + """ AS gap
+  FROM joined),
+runs AS (
+  SELECT *, epoch(ts) // 900 - row_number() OVER (PARTITION BY site_id ORDER BY ts) AS run
+  FROM pos WHERE gap > 0)
+SELECT site_id, min(ts) AS window_start, max(ts) + INTERVAL 15 MINUTE AS window_end, count(*) AS n_buckets,
+       avg(gap) AS mean_gap
+FROM runs GROUP BY site_id, run"""
