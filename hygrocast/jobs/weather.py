@@ -63,8 +63,8 @@ def weather_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime | None =
     """
     resp = responses(spark, data_dir)
     if cut is None:
-        times = sorted(r[0] for r in resp.select("fetched_at").distinct().collect())
-        cut = times[len(times) // 2] if times else dt.datetime(1970, 1, 1)
+        lo, hi = resp.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+        cut = lo + (hi - lo) / 2 if lo is not None else dt.datetime(1970, 1, 1)
     path = new_location(spark, "weather_store")
     stored = wx.weather_series(resp.filter(F.col("fetched_at") < F.lit(cut)))
     stored.withColumn("date", F.to_date("timestamp")).write.partitionBy("date").parquet(path)

@@ -118,11 +118,19 @@ def reporting_intervals(readings: DataFrame, segment_seconds: int = 3600) -> Dat
                                                 "median_s", "max_s")
 
 
-def top_sensors_per_day(readings: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` sensors with most readings per UTC day (ties by id)."""
+def top_sensors_per_day(readings: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
+    """The ``k`` sensors with most readings per UTC day (ties by id).
+
+    Exact two-stage top-k: each day's sensors are spread over ``buckets``
+    hash buckets and ranked there first, so no task ever ranks a whole
+    day; the final ranking sees at most ``k * buckets`` rows per day.
+    """
     counts = readings.groupBy(F.to_date("time").alias("day"), "sensor_id").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("day").orderBy(F.desc("n"), "sensor_id")
-    return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    order = [F.desc("n"), F.col("sensor_id")]
+    local = Window.partitionBy("day", F.pmod(F.xxhash64("sensor_id"), F.lit(buckets))).orderBy(*order)
+    candidates = counts.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= k)
+    w = Window.partitionBy("day").orderBy(*order)
+    return (candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("day", F.col("rank").cast("int"), "sensor_id", "n"))
 
 
