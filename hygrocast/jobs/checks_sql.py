@@ -305,3 +305,35 @@ runs AS (
 SELECT site_id, min(ts) AS window_start, max(ts) + INTERVAL 15 MINUTE AS window_end, count(*) AS n_buckets,
        avg(gap) AS mean_gap
 FROM runs GROUP BY site_id, run"""
+
+_STAGED = r"""
+reg AS (
+  SELECT lower(trim(sensor_id)) AS k,
+         arg_min({'site_id': site_id, 'name': clean_sensor_name}, sensor_id) AS r
+  FROM sensors GROUP BY 1),
+typed AS (
+  SELECT time, sensor_id, metric, lower(trim(sensor_id)) AS k,
+         regexp_matches(metric, '^\s*\{') AND coalesce(json_valid(metric), false) AS is_obj,
+         coalesce(json_valid(metric), false) AS is_json
+  FROM sensor_data),
+valued AS (
+  SELECT *,
+    CASE WHEN is_obj THEN
+           CASE WHEN json_type(metric, '$.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+                  THEN CAST(json_extract(metric, '$.value') AS DOUBLE)
+                WHEN json_type(metric, '$.value') = 'VARCHAR'
+                     AND regexp_matches(json_extract_string(metric, '$.value'),
+                                        '^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$')
+                  THEN CAST(trim(json_extract_string(metric, '$.value')) AS DOUBLE) END
+         WHEN is_json AND json_type(metric) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+           THEN CAST(trim(metric) AS DOUBLE) END AS value
+  FROM typed),
+staged AS (
+  SELECT v.time, v.sensor_id, reg.r.site_id AS site_id, coalesce(reg.r.name, v.k) AS clean_sensor_name, v.value
+  FROM valued v LEFT JOIN reg USING (k))"""
+
+STAGE_READINGS_SQL = "WITH " + _STAGED + "\nSELECT * FROM staged"
+
+BUCKET_MEAN_15MIN_SQL = "WITH " + _STAGED + """
+SELECT site_id, time_bucket(INTERVAL 15 MINUTE, time) AS bucket_15min, clean_sensor_name, avg(value) AS avg_value
+FROM staged WHERE value IS NOT NULL AND site_id IS NOT NULL GROUP BY 1, 2, 3"""
