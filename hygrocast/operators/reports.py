@@ -150,11 +150,11 @@ def heavy_keys_per_day(raw: DataFrame, min_share: float = 0.04) -> DataFrame:
 
 def reading_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile per site and sensor name (mergeable sketches)."""
-    s = staged.filter(F.col("value").isNotNull())
-    return (s.groupBy("site_id", "clean_sensor_name")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx("value", 0.5, accuracy).alias("p50"),
-                 F.percentile_approx("value", 0.95, accuracy).alias("p95")))
+    agg = (staged.groupBy("site_id", "clean_sensor_name")
+           .agg(F.count("value").alias("n"),
+                F.percentile_approx("value", 0.5, accuracy).alias("p50"),
+                F.percentile_approx("value", 0.95, accuracy).alias("p95")))
+    return agg.filter(F.col("n") > 0)
 
 
 def active_sensors_per_day(readings: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -102,12 +102,36 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Fact tables whose rows carry per-row parsing or grouping work.
+FACT_TABLES = ("sensor_data", "raw_sensor_events", "climate_mart")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared column names and types."""
+    """Read one stored table with its declared column names and types.
+
+    Fact tables are spread over the cluster when their files give fewer
+    scan splits than the cluster has cores (a few large row groups);
+    otherwise the scan's own splits are kept and nothing is shuffled.
+    """
     use_utc(spark)
     schema = SCHEMAS[name]
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if name in FACT_TABLES:
+        df = spread(spark, df)
+    return df
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    Filters and column pruning still reach the Parquet scan below the
+    repartition.  Large inputs already have many splits and pass through.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def null_nan(c) -> F.Column:
