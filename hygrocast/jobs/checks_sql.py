@@ -337,3 +337,135 @@ STAGE_READINGS_SQL = "WITH " + _STAGED + "\nSELECT * FROM staged"
 BUCKET_MEAN_15MIN_SQL = "WITH " + _STAGED + """
 SELECT site_id, time_bucket(INTERVAL 15 MINUTE, time) AS bucket_15min, clean_sensor_name, avg(value) AS avg_value
 FROM staged WHERE value IS NOT NULL AND site_id IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def _features_over(source: str, keys: str) -> str:
+    """Fill, humidity, row offsets and the drop rule over CTE ``source`` partitioned by ``keys``."""
+    part = f"PARTITION BY {keys} ORDER BY ts"
+
+    def filled(col: str) -> str:
+        return (f"coalesce(last_value({col} IGNORE NULLS) OVER ({part} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),"
+                f" first_value({col} IGNORE NULLS) OVER ({part} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))"
+                f" AS {col}")
+    cols = ("indoor_temp", "indoor_hum", "outdoor_temp", "outdoor_humidity", "solar_radiation")
+    return f"""
+k_filled AS (SELECT {keys}, ts, {", ".join(filled(c) for c in cols)} FROM {source}),
+k_hum AS (
+  SELECT *, {_ah("indoor_temp", "indoor_hum")} AS indoor_abs_humidity,
+         {_ah("outdoor_temp", "outdoor_humidity")} AS outdoor_abs_humidity
+  FROM k_filled),
+k_shifted AS (
+  SELECT *,
+    lag(indoor_temp, 4) OVER ({part}) AS indoor_temp_lag_1h,
+    lag(indoor_hum, 4) OVER ({part}) AS indoor_hum_lag_1h,
+    lead(indoor_temp, 4) OVER ({part}) AS target_temp_1h,
+    lead(indoor_abs_humidity, 4) OVER ({part}) AS target_hum_1h
+  FROM k_hum),
+k_features AS (
+  SELECT {keys}, ts AS timestamp, indoor_temp, indoor_hum, outdoor_temp, outdoor_humidity, solar_radiation,
+         indoor_abs_humidity, outdoor_abs_humidity, indoor_temp_lag_1h, indoor_hum_lag_1h,
+         target_temp_1h, target_hum_1h
+  FROM k_shifted
+  WHERE indoor_temp IS NOT NULL AND target_temp_1h IS NOT NULL
+    AND indoor_temp_lag_1h IS NOT NULL AND outdoor_temp IS NOT NULL)"""
+
+
+_SETTINGS = """
+settings AS (
+  SELECT site_id, room, coalesce(any_value(rh_threshold), 70.0) AS threshold,
+         coalesce(any_value(wall_offset_c), 2.0) AS wall_offset_c,
+         coalesce(any_value(is_cold_room), false) AS is_cold_room
+  FROM rooms GROUP BY 1, 2)"""
+
+
+def _assess(source: str) -> str:
+    """Alert columns over CTE ``source`` holding site_id, room and the feature columns."""
+    rh = ("100.0 * indoor_abs_humidity * (273.15 + indoor_temp)"
+          " / (216.7 * 6.112 * exp(17.67 * indoor_temp / (243.5 + indoor_temp)))")
+    g = "(ln(outdoor_humidity / 100.0) + 17.67 * outdoor_temp / (243.5 + outdoor_temp))"
+    return f"""
+a_base AS (
+  SELECT f.*, coalesce(s.threshold, 70.0) AS threshold, coalesce(s.wall_offset_c, 2.0) AS wall_offset_c,
+         coalesce(s.is_cold_room, false) AS is_cold_room
+  FROM {source} f LEFT JOIN settings s ON s.site_id = f.site_id AND s.room = f.room),
+a_cols AS (
+  SELECT *, {rh} AS rh,
+         CASE WHEN outdoor_humidity > 0 THEN 243.5 * {g} / (17.67 - {g}) END AS dew_point,
+         indoor_temp - wall_offset_c AS wall_temp
+  FROM a_base),
+a_flags AS (
+  SELECT *, CASE WHEN rh IS NOT NULL THEN round(rh, 6) > threshold END AS alert,
+         CASE WHEN NOT is_cold_room THEN false
+              WHEN dew_point IS NULL OR wall_temp IS NULL THEN NULL
+              ELSE dew_point >= wall_temp END AS guard
+  FROM a_cols),
+assessed AS (
+  SELECT *, CASE WHEN alert IS NULL THEN NULL WHEN NOT alert THEN 'none'
+                 WHEN guard IS NULL THEN NULL WHEN guard THEN 'suppressed'
+                 WHEN outdoor_abs_humidity IS NULL OR indoor_abs_humidity IS NULL THEN NULL
+                 WHEN outdoor_abs_humidity < indoor_abs_humidity THEN 'ventilate'
+                 ELSE 'alert_only' END AS advice
+  FROM a_flags)"""
+
+
+_SITE_ASSESSED = "WITH " + _FEATURES + "," + _SETTINGS + """,
+site_rows AS (
+  SELECT f.*, lower(CASE WHEN contains(s.temp_sensor, '_')
+                         THEN regexp_extract(s.temp_sensor, '^(.*)_[^_]*$', 1) ELSE s.temp_sensor END) AS room
+  FROM features f JOIN sel s USING (site_id)),""" + _assess("site_rows")
+
+MOLD_ALERT_SQL = _SITE_ASSESSED + "\nSELECT site_id, timestamp, room, rh, threshold, alert FROM assessed"
+
+CONDENSATION_GUARD_SQL = _SITE_ASSESSED + "\nSELECT site_id, timestamp, room, dew_point, wall_temp, guard FROM assessed"
+
+VENTILATION_ADVICE_SQL = _SITE_ASSESSED + "\nSELECT site_id, timestamp, room, advice FROM assessed"
+
+_ROOM_FEATURES = "WITH " + _SERIES + """,
+reg AS (
+  SELECT DISTINCT site_id, lower(clean_sensor_name) AS name, room, kind FROM sensors
+  WHERE kind IN ('temperature', 'humidity') AND room IS NOT NULL AND clean_sensor_name IS NOT NULL),
+matched AS (
+  SELECT DISTINCT n.site_id, r.room, r.kind, n.clean_sensor_name
+  FROM (SELECT DISTINCT site_id, clean_sensor_name FROM climate_mart) n
+  JOIN reg r ON r.site_id = n.site_id AND r.name = lower(n.clean_sensor_name)),
+pairs AS (
+  SELECT site_id, room, max(clean_sensor_name) FILTER (WHERE kind = 'temperature') AS temp_sensor,
+         max(clean_sensor_name) FILTER (WHERE kind = 'humidity') AS hum_sensor
+  FROM matched GROUP BY 1, 2
+  HAVING count(*) FILTER (WHERE kind = 'temperature') = 1 AND count(*) FILTER (WHERE kind = 'humidity') = 1),
+room_indoor AS (
+  SELECT p.site_id, p.room, CAST(m.bucket_15min AT TIME ZONE 'UTC' AS TIMESTAMP) AS ts,
+         max(CASE WHEN m.clean_sensor_name = p.temp_sensor THEN CAST(m.avg_value AS DOUBLE) END) AS indoor_temp,
+         max(CASE WHEN m.clean_sensor_name = p.hum_sensor THEN CAST(m.avg_value AS DOUBLE) END) AS indoor_hum
+  FROM climate_mart m JOIN pairs p ON p.site_id = m.site_id
+   AND m.clean_sensor_name IN (p.temp_sensor, p.hum_sensor)
+  GROUP BY 1, 2, 3),
+room_joined AS (
+  SELECT i.*, w.outdoor_temp, w.outdoor_humidity, w.solar_radiation
+  FROM room_indoor i JOIN sites s ON s.site_id = i.site_id
+  JOIN wseries w ON w.latitude = s.latitude AND w.longitude = s.longitude AND w.ts = i.ts),""" + \
+    _features_over("room_joined", "site_id, room")
+
+ROOM_FEATURE_MATRIX_SQL = _ROOM_FEATURES + "\nSELECT * FROM k_features"
+
+_ROOM_ASSESSED = _ROOM_FEATURES + "," + _SETTINGS + "," + _assess("k_features")
+
+ROOM_ADVICE_SQL = _ROOM_ASSESSED + "\nSELECT site_id, room, timestamp, rh, dew_point, wall_temp, advice FROM assessed"
+
+CONDENSATION_RISK_HOURS_SQL = _ROOM_ASSESSED + """
+SELECT site_id, room, CAST(timestamp AS DATE) AS day, count(*) AS n_buckets,
+       0.25 * count(*) FILTER (WHERE dew_point >= wall_temp) AS hours_guard,
+       min(wall_temp - dew_point) AS min_margin
+FROM assessed WHERE is_cold_room GROUP BY 1, 2, 3"""
+
+REGULAR_GRID_FRAME_SQL = "WITH " + _JOINED + """,
+span AS (SELECT site_id, min(ts) AS t0, max(ts) AS t1 FROM joined GROUP BY 1),
+grid AS (SELECT site_id, unnest(range(t0, t1 + INTERVAL 1 SECOND, INTERVAL 15 MINUTE)) AS ts FROM span),
+site_w AS (
+  SELECT s.site_id, w.ts, w.outdoor_temp, w.outdoor_humidity, w.solar_radiation FROM sites s
+  JOIN wseries w ON w.latitude = s.latitude AND w.longitude = s.longitude),
+gridded AS (
+  SELECT g.site_id, g.ts, j.indoor_temp, j.indoor_hum, sw.outdoor_temp, sw.outdoor_humidity, sw.solar_radiation
+  FROM grid g LEFT JOIN joined j ON j.site_id = g.site_id AND j.ts = g.ts
+  LEFT JOIN site_w sw ON sw.site_id = g.site_id AND sw.ts = g.ts),""" + \
+    _features_over("gridded", "site_id") + "\nSELECT * FROM k_features"
