@@ -1,0 +1,37 @@
+"""Reading the mart from, and writing forecasts to, a relational database.
+
+Reads are split into parallel range queries on a numeric or time column;
+writes commit per partition in batches.  The database driver must be on
+the classpath.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hygrocast.session import use_utc
+from hygrocast.sources.tables import mart_as_double
+
+
+def read_mart_jdbc(spark: SparkSession, url: str, table: str, lower: str, upper: str,
+                   partitions: int = 64, properties: dict | None = None) -> DataFrame:
+    """The 15-minute mart over JDBC, split into ``partitions`` ranges of ``bucket_15min``."""
+    use_utc(spark)
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("partitionColumn", "bucket_15min").option("lowerBound", lower)
+              .option("upperBound", upper).option("numPartitions", partitions)
+              .option("preferTimestampNTZ", "false"))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    df = reader.load().select("site_id", "bucket_15min", "clean_sensor_name", "avg_value")
+    return mart_as_double(df)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000, max_connections: int = 64,
+                properties: dict | None = None) -> None:
+    """Append rows to a table, at most ``max_connections`` writers in flight."""
+    writer = (df.coalesce(max_connections).write.format("jdbc").option("url", url).option("dbtable", table)
+              .option("batchsize", batch_size).mode("append"))
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
