@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hygrocast.plans.features import FEATURE_COLS
+from hygrocast.session import ensure_checkpoint_dir
 
 # Settings of the one-hour model: 50 rounds, learning rate 0.05, at least
 # 5 rows per leaf, seed 42.  Depth 5 and 255 bins approximate 31-leaf trees.
@@ -28,8 +29,14 @@ STEP_MODEL = dict(maxIter=50, stepSize=0.1, minInstancesPerNode=20, seed=42, max
 
 def fit(train: DataFrame, label: str, features: Sequence[str] = FEATURE_COLS,
         params: dict | None = None) -> PipelineModel:
-    """Fit ``label`` on ``features``; rows lacking any of them are skipped."""
-    params = dict(HOUR_MODEL if params is None else params)
+    """Fit ``label`` on ``features``; rows lacking any of them are skipped.
+
+    Boosting keeps running predictions for every round; with a checkpoint
+    folder set, MLlib checkpoints them every ``checkpointInterval`` rounds
+    so a lost executor never replays the whole ensemble.
+    """
+    ensure_checkpoint_dir(train.sparkSession)
+    params = {"checkpointInterval": 10, **(HOUR_MODEL if params is None else params)}
     rows = train.dropna(subset=[label, *features])
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction", **params)
