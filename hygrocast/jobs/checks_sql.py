@@ -469,3 +469,20 @@ gridded AS (
   FROM grid g LEFT JOIN joined j ON j.site_id = g.site_id AND j.ts = g.ts
   LEFT JOIN site_w sw ON sw.site_id = g.site_id AND sw.ts = g.ts),""" + \
     _features_over("gridded", "site_id") + "\nSELECT * FROM k_features"
+
+MART_SCAN_SQL = """
+SELECT site_id, CAST(bucket_15min AT TIME ZONE 'UTC' AS TIMESTAMP) AS timestamp, clean_sensor_name,
+       CAST(avg_value AS DOUBLE) AS avg_value
+FROM climate_mart"""
+
+
+def _es(t: str) -> str:
+    return f"(6.112 * exp(17.67 * {t} / (243.5 + {t})))"
+
+
+VAPOR_PRESSURE_SQL = "WITH " + _JOINED + f"""
+SELECT site_id, ts AS timestamp, {_es("indoor_temp")} AS indoor_es_hpa,
+       {_es("indoor_temp")} * (indoor_hum / 100.0) AS indoor_e_hpa,
+       {_es("outdoor_temp")} AS outdoor_es_hpa,
+       {_es("outdoor_temp")} * (outdoor_humidity / 100.0) AS outdoor_e_hpa
+FROM joined"""

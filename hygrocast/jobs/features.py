@@ -149,3 +149,40 @@ def default_as_of(mart: DataFrame) -> dt.datetime:
     if latest is None:
         raise ValueError("the climate mart is empty")
     return latest + dt.timedelta(minutes=15)
+
+
+def mart_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's three columns per site, bucket as UTC wall clock and means as doubles."""
+    m = common.mart(spark, data_dir)
+    return m.select("site_id", F.col("bucket_15min").cast("timestamp_ntz").alias("timestamp"),
+                    "clean_sensor_name", "avg_value")
+
+
+def trailing_window(spark: SparkSession, data_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Mart rows strictly after ``as_of - days``, no upper bound (pushed down to the scan)."""
+    mart = common.mart(spark, data_dir)
+    return fx.window_of_days(mart, as_of or default_as_of(mart), days)
+
+
+def latest_feature_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's last feature row: the scoring input of a next-step forecast."""
+    return fx.latest_per_key(feature_frame(spark, data_dir), ["site_id"])
+
+
+def vapour_pressures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saturation and actual vapour pressure (hPa) inside and outside per site and bucket."""
+    from hygrocast.functions.psychro import saturation_pressure, vapor_pressure
+    j = joined_weather(spark, data_dir)
+    return j.select("site_id", "timestamp",
+                    saturation_pressure("indoor_temp").alias("indoor_es_hpa"),
+                    vapor_pressure("indoor_temp", "indoor_hum").alias("indoor_e_hpa"),
+                    saturation_pressure("outdoor_temp").alias("outdoor_es_hpa"),
+                    vapor_pressure("outdoor_temp", "outdoor_humidity").alias("outdoor_e_hpa"))
+
+
+def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows as the model sees them: the seven inputs in order as one vector."""
+    from pyspark.ml.feature import VectorAssembler
+    matrix = feature_frame(spark, data_dir).dropna(subset=list(fx.FEATURE_COLS))
+    assembler = VectorAssembler(inputCols=list(fx.FEATURE_COLS), outputCol="features")
+    return assembler.transform(matrix).select("site_id", "timestamp", "features", "target_temp_1h")
