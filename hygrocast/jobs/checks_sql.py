@@ -335,7 +335,8 @@ staged AS (
 STAGE_READINGS_SQL = "WITH " + _STAGED + "\nSELECT * FROM staged"
 
 BUCKET_MEAN_15MIN_SQL = "WITH " + _STAGED + """
-SELECT site_id, time_bucket(INTERVAL 15 MINUTE, time) AS bucket_15min, clean_sensor_name, avg(value) AS avg_value
+SELECT site_id, timezone('UTC', time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time))) AS bucket_15min,
+       clean_sensor_name, avg(value) AS avg_value
 FROM staged WHERE value IS NOT NULL AND site_id IS NOT NULL GROUP BY 1, 2, 3"""
 
 
