@@ -128,8 +128,13 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     Filters and column pruning still reach the Parquet scan below the
     repartition.  Large inputs already have many splits and pass through.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the SparkContext keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
