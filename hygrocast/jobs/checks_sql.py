@@ -255,7 +255,7 @@ WITH hum AS (
 settings AS (
   SELECT site_id, room, coalesce(any_value(rh_threshold), 70.0) AS threshold FROM rooms GROUP BY 1, 2)
 SELECT m.site_id, h.room, CAST(m.bucket_15min AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_buckets,
-       0.25 * count(*) FILTER (WHERE CAST(m.avg_value AS DOUBLE) > coalesce(s.threshold, 70.0)) AS hours_above,
+       CAST(0.25 AS DOUBLE) * count(*) FILTER (WHERE CAST(m.avg_value AS DOUBLE) > coalesce(s.threshold, 70.0)) AS hours_above,
        max(CAST(m.avg_value AS DOUBLE)) AS max_rh
 FROM climate_mart m JOIN hum h ON h.site_id = m.site_id AND h.name = lower(m.clean_sensor_name)
 LEFT JOIN settings s ON s.site_id = m.site_id AND s.room IS NOT DISTINCT FROM h.room
@@ -455,7 +455,7 @@ ROOM_ADVICE_SQL = _ROOM_ASSESSED + "\nSELECT site_id, room, timestamp, rh, dew_p
 
 CONDENSATION_RISK_HOURS_SQL = _ROOM_ASSESSED + """
 SELECT site_id, room, CAST(timestamp AS DATE) AS day, count(*) AS n_buckets,
-       0.25 * count(*) FILTER (WHERE dew_point >= wall_temp) AS hours_guard,
+       CAST(0.25 AS DOUBLE) * count(*) FILTER (WHERE dew_point >= wall_temp) AS hours_guard,
        min(wall_temp - dew_point) AS min_margin
 FROM assessed WHERE is_cold_room GROUP BY 1, 2, 3"""
 
