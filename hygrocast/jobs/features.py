@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +50,10 @@ def filled_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_frame(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
     """The training frame, stored as a table; stage row counts are logged.
 
-    The joined indoor/weather rows are stored first: the ordered steps
-    read them twice (rows and per-segment summaries), and reading a
-    stored table is cheaper than recomputing the mart aggregation and
-    the weather expansion for each read.
+    The joined indoor/weather rows are persisted while the matrix is
+    built: the ordered steps read them twice (rows and per-segment
+    summaries), and keeping them avoids recomputing the mart aggregation
+    and the weather expansion for the second read.
     """
     sink: dict = {}
     mart = common.mart(spark, data_dir)
@@ -61,8 +62,11 @@ def feature_frame(spark: SparkSession, data_dir: str, store: bool = True) -> Dat
                                          common.outdoor_series(spark, data_dir)), "joined", sink)
     if not store:
         return fx.features_from_joined(joined)
-    joined = common.store(joined, spark, "feature_input")
-    stored = common.store(fx.features_from_joined(joined), spark, "feature_matrix")
+    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = common.store(fx.features_from_joined(joined), spark, "feature_matrix")
+    finally:
+        joined.unpersist()
     fx.log_observed(sink)
     return stored
 
