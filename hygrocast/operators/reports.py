@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hygrocast.functions import events as ev
 from hygrocast.operators import series
-from hygrocast.operators.staging import registry_by_key
 
 
 def daily_climate(mart: DataFrame) -> DataFrame:
