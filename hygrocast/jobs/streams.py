@@ -39,9 +39,12 @@ def stream_room_means(spark: SparkSession, data_dir: str, now=None) -> DataFrame
 
 
 def stream_mold_alert(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    """Humidity buckets above the room threshold, from the streamed means."""
-    means = stream_room_means(spark, data_dir, now)
-    return sj.mold_alerts(means, read_table(spark, data_dir, "sensors"), read_table(spark, data_dir, "rooms"))
+    """Humidity buckets above the room threshold, re-evaluated by each micro-batch that touches them."""
+    paths = _paths(spark, "stream_mold_alert")
+    alerts_path = paths.output.rsplit("/", 1)[0] + "/alerts"
+    sj.start_room_means(topic_files(spark, data_dir), read_table(spark, data_dir, "sensors"), paths, now,
+                        available_now=True, rooms=read_table(spark, data_dir, "rooms"), alerts_path=alerts_path)
+    return sj.mold_alerts_from_states(spark, alerts_path)
 
 
 def stream_sensor_state(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
