@@ -138,7 +138,7 @@ def recent_frame(spark: SparkSession, data_dir: str, as_of: dt.datetime | None =
     mart = common.mart(spark, data_dir)
     if as_of is None:
         as_of = default_as_of(mart)
-    kept = fx.window_of_days(mart, as_of, days).cache()
+    kept = fx.window_of_days(mart, as_of, days)
     if kept.isEmpty():
         raise ValueError(f"no mart rows in the {days} days before {as_of}")
     wide = pivot_sensors(kept)
