@@ -66,7 +66,11 @@ def test_next_step_scores_value_or_lag(spark, scratch):
     by_lag = mj.predict_next_step(spark, folder, score_on="lag").first()
     assert by_value.input_value == 22.0 and by_value.prediction == pytest.approx(18.0, abs=0.5)
     assert by_lag.input_value == 18.0 and by_lag.prediction == pytest.approx(22.0, abs=0.5)
-    fc = mj.forecast_rows(spark, folder).first()
-    assert fc.target_timestamp == T0 + dt.timedelta(minutes=15 * n)
-    assert fc.room_sensor == "wohnzimmer_temperatur" and fc.predicted_hum is None
-    assert fc.predicted_temp == round(fc.predicted_temp, 2)
+    log_path = os.path.join(scratch, "forecast_log")
+    first = mj.forecast_job(spark, folder, log_path=log_path).first()
+    again = mj.forecast_job(spark, folder, log_path=log_path).first()
+    assert first.target_timestamp == T0 + dt.timedelta(minutes=15 * n)
+    assert first.room_sensor == "wohnzimmer_temperatur" and first.predicted_hum is None
+    assert first.predicted_temp == round(first.predicted_temp, 2)
+    assert again.target_timestamp == first.target_timestamp
+    assert spark.read.parquet(log_path).count() == 1
