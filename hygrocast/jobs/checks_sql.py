@@ -487,3 +487,71 @@ SELECT site_id, ts AS timestamp, {_es("indoor_temp")} AS indoor_es_hpa,
        {_es("outdoor_temp")} AS outdoor_es_hpa,
        {_es("outdoor_temp")} * (outdoor_humidity / 100.0) AS outdoor_e_hpa
 FROM joined"""
+
+REPORTING_INTERVALS_SQL = """
+WITH t AS (SELECT DISTINCT sensor_id, time FROM sensor_data),
+iv AS (
+  SELECT sensor_id, epoch_us(time) - epoch_us(lag(time) OVER (PARTITION BY sensor_id ORDER BY time)) AS us FROM t),
+v AS (SELECT sensor_id, us / 1000000.0 AS s FROM iv WHERE us IS NOT NULL),
+r AS (
+  SELECT sensor_id, s, row_number() OVER (PARTITION BY sensor_id ORDER BY s) AS rn,
+         count(*) OVER (PARTITION BY sensor_id) AS n
+  FROM v)
+SELECT sensor_id, CAST(max(n) AS BIGINT) AS n_intervals, max(CASE WHEN rn = ceil(n / 2.0) THEN s END) AS median_s,
+       max(s) AS max_s
+FROM r GROUP BY 1"""
+
+PAYLOAD_SHAPE_PROFILE_SQL = "WITH " + _STAGED + r""",
+shaped AS (
+  SELECT reg.r.site_id AS site_id, coalesce(reg.r.name, v.k) AS clean_sensor_name, v.value,
+         CASE WHEN v.is_obj THEN 'object'
+              WHEN v.is_json AND json_type(v.metric) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN 'bare_number'
+              ELSE 'other' END AS shape
+  FROM valued v LEFT JOIN reg USING (k))
+SELECT site_id, clean_sensor_name, count(*) AS n, count(value) AS n_numeric,
+       count(*) FILTER (WHERE shape = 'object') AS n_object,
+       count(*) FILTER (WHERE shape = 'bare_number') AS n_bare_number,
+       count(*) FILTER (WHERE shape = 'other') AS n_other
+FROM shaped GROUP BY 1, 2"""
+
+IMPLAUSIBLE_READINGS_SQL = "WITH " + _STAGED + """,
+kinds AS (SELECT lower(trim(sensor_id)) AS k, arg_min(kind, sensor_id) AS kind FROM sensors GROUP BY 1)
+SELECT s.time, s.sensor_id, kinds.kind, s.value
+FROM staged s JOIN kinds ON kinds.k = lower(trim(s.sensor_id))
+WHERE s.value IS NOT NULL
+  AND ((kinds.kind = 'temperature' AND (s.value < -40 OR s.value > 60))
+    OR (kinds.kind = 'humidity' AND (s.value < 0 OR s.value > 100)))"""
+
+SENSOR_LAST_SEEN_SQL = """
+WITH per_key AS (
+  SELECT lower(trim(sensor_id)) AS k, count(*) AS n, max(time) AS last_time FROM sensor_data GROUP BY 1),
+as_of AS (SELECT max(time) AS t FROM sensor_data)
+SELECT s.sensor_id, s.site_id, coalesce(p.n, 0) AS n_readings, p.last_time,
+       p.last_time IS NULL OR p.last_time < (SELECT t FROM as_of) - INTERVAL 6 HOUR AS stale
+FROM sensors s LEFT JOIN per_key p ON p.k = lower(trim(s.sensor_id))"""
+
+MART_MERGE_SQL = "WITH " + _STAGED + """,
+fresh AS (
+  SELECT site_id, timezone('UTC', time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time))) AS bucket_15min,
+         clean_sensor_name, avg(value) AS avg_value
+  FROM staged WHERE value IS NOT NULL AND site_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT coalesce(f.site_id, m.site_id) AS site_id, coalesce(f.bucket_15min, m.bucket_15min) AS bucket_15min,
+       coalesce(f.clean_sensor_name, m.clean_sensor_name) AS clean_sensor_name,
+       CASE WHEN f.site_id IS NOT NULL THEN f.avg_value ELSE CAST(m.avg_value AS DOUBLE) END AS avg_value
+FROM fresh f FULL OUTER JOIN climate_mart m
+  ON f.site_id = m.site_id AND f.bucket_15min = m.bucket_15min AND f.clean_sensor_name = m.clean_sensor_name"""
+
+FORECAST_WEATHER_ERROR_SQL = "WITH " + _SERIES + """,
+fc AS (
+  SELECT latitude, longitude, ts, outdoor_temp, fetch_id,
+         CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS fetched
+  FROM wclean),
+observed AS (
+  SELECT f.latitude, f.longitude, f.ts,
+         arg_max({'t': f.outdoor_temp}, (f.fetched, f.fetch_id)).t AS observed_temp
+  FROM fc f WHERE f.fetched >= f.ts + INTERVAL 6 HOUR GROUP BY 1, 2, 3)
+SELECT CAST(floor(epoch(f.ts - f.fetched) / 3600) AS INTEGER) AS lead_hours, count(*) AS n,
+       avg(abs(f.outdoor_temp - o.observed_temp)) AS mae_temp
+FROM fc f JOIN observed o ON o.latitude = f.latitude AND o.longitude = f.longitude AND o.ts = f.ts
+WHERE f.ts > f.fetched AND f.outdoor_temp IS NOT NULL AND o.observed_temp IS NOT NULL
+GROUP BY 1"""
