@@ -88,7 +88,7 @@ def stage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_mean_15min(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-minute means per site and sensor name, in one pass over all readings."""
-    return staging.bucket_means(stage_readings(spark, data_dir))
+    return staging.reading_means(readings(spark, data_dir), registry(spark, data_dir))
 
 
 def mart_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def mart_refresh(spark: SparkSession, data_dir: str, cut: dt.datetime | None = N
         lo, hi = rd.agg(F.min("time"), F.max("time")).first()
         cut = lo + (hi - lo) / 2
     path = new_location(spark, "mart_refresh")
-    first = staging.bucket_means(staging.stage_readings(rd.filter(F.col("time") < F.lit(cut)), reg))
+    first = staging.reading_means(rd.filter(F.col("time") < F.lit(cut)), reg)
     first.withColumn("date", F.to_date("bucket_15min")).write.partitionBy("date").parquet(path)
     refresh_days(spark, path, rd.filter(F.col("time") >= F.lit(cut)), rd, reg)
     return spark.read.parquet(path).select(*staging.MART_KEY, "avg_value")
@@ -153,7 +153,7 @@ def refresh_days(spark: SparkSession, path: str, new_rows: DataFrame, all_rows:
     """
     days = new_rows.select(F.to_date("time").alias("date")).distinct()
     touched = all_rows.join(days, F.to_date(all_rows["time"]) == days["date"], "left_semi")
-    means = staging.bucket_means(staging.stage_readings(touched, sensors))
+    means = staging.reading_means(touched, sensors)
     overwrite_partitions(means.withColumn("date", F.to_date("bucket_15min")), path, ["date"])
 
 
@@ -178,8 +178,7 @@ def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and humidity readings outside physical ranges."""
-    staged = staging.stage_readings(readings(spark, data_dir), registry(spark, data_dir), extra=True)
-    return reports.implausible(staged)
+    return reports.implausible_from_readings(readings(spark, data_dir), registry(spark, data_dir))
 
 
 def reporting_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

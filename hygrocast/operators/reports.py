@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hygrocast.functions import events as ev
 from hygrocast.operators import series
+from hygrocast.operators.staging import registry_by_key
 
 
 def daily_climate(mart: DataFrame) -> DataFrame:
@@ -86,6 +87,22 @@ def implausible(staged_extra: DataFrame) -> DataFrame:
     return staged_extra.filter(v.isNotNull() & bad).select("time", "sensor_id", "kind", "value")
 
 
+def implausible_from_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """``implausible`` over landed readings, filtering before the registry join.
+
+    A value inside both ranges is plausible for either kind, so only
+    readings outside their intersection reach the join.
+    """
+    value = ev.reading_value("metric")
+    lo = max(TEMPERATURE_RANGE[0], HUMIDITY_RANGE[0])
+    hi = min(TEMPERATURE_RANGE[1], HUMIDITY_RANGE[1])
+    v = readings.select("time", "sensor_id", "metric", value.alias("value"))
+    suspects = v.filter((F.col("value") < lo) | (F.col("value") > hi))
+    reg = registry_by_key(sensors).select("_key", F.col("reg_kind").alias("kind"))
+    staged = suspects.withColumn("_key", ev.sensor_key("sensor_id")).join(reg, "_key")
+    return implausible(staged)
+
+
 def reporting_intervals(readings: DataFrame, segment_seconds: int = 3600) -> DataFrame:
     """Per sensor: number, lower median and maximum of seconds between distinct reading times.
 
