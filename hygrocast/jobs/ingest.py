@@ -172,8 +172,7 @@ def unknown_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload shapes per site and sensor name."""
-    staged = staging.stage_readings(readings(spark, data_dir), registry(spark, data_dir), extra=True)
-    return reports.payload_profile(staged)
+    return reports.payload_profile_from_readings(readings(spark, data_dir), registry(spark, data_dir))
 
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:

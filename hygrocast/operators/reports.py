@@ -72,6 +72,25 @@ def payload_profile(staged_extra: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("_shape") == "other", 1)).alias("n_other")))
 
 
+def payload_profile_from_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """``payload_profile`` over landed readings, counting per sensor id before the registry join."""
+    shape = ev.payload_shape("metric")
+    keyed = readings.select(ev.sensor_key("sensor_id").alias("_key"), shape.alias("_shape"),
+                            ev.reading_value("metric").alias("value"))
+    per_key = (keyed.groupBy("_key")
+               .agg(F.count(F.lit(1)).alias("n"), F.count("value").alias("n_numeric"),
+                    F.count(F.when(F.col("_shape") == "object", 1)).alias("n_object"),
+                    F.count(F.when(F.col("_shape") == "bare_number", 1)).alias("n_bare_number"),
+                    F.count(F.when(F.col("_shape") == "other", 1)).alias("n_other")))
+    reg = registry_by_key(sensors)
+    named = per_key.join(reg, "_key", "left").select(
+        F.col("reg_site_id").alias("site_id"),
+        F.coalesce(F.col("reg_clean_sensor_name"), F.col("_key")).alias("clean_sensor_name"),
+        "n", "n_numeric", "n_object", "n_bare_number", "n_other")
+    counts = ("n", "n_numeric", "n_object", "n_bare_number", "n_other")
+    return named.groupBy("site_id", "clean_sensor_name").agg(*[F.sum(c).alias(c) for c in counts])
+
+
 # Physically plausible ranges: temperature in °C, relative humidity in %.
 TEMPERATURE_RANGE = (-40.0, 60.0)
 HUMIDITY_RANGE = (0.0, 100.0)
