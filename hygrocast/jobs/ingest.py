@@ -197,7 +197,7 @@ def approx_heavy_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of staged values per sensor."""
-    return reports.reading_quantiles(stage_readings(spark, data_dir))
+    return reports.quantiles_from_readings(readings(spark, data_dir), registry(spark, data_dir))
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

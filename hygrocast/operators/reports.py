@@ -192,6 +192,28 @@ def reading_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return agg.filter(F.col("n") > 0)
 
 
+def quantiles_from_readings(readings: DataFrame, sensors: DataFrame, k: int = 2000) -> DataFrame:
+    """Approximate median and 95th percentile per site and sensor name from mergeable sketches.
+
+    One KLL sketch per normalised sensor id is built map-side, only the
+    sketches are joined to the registry, and sketches of ids sharing a
+    site and name are merged.  With ``k`` = 2000 the rank error stays far
+    below 1 % of the count.
+    """
+    keyed = readings.select(ev.sensor_key("sensor_id").alias("_key"), ev.reading_value("metric").alias("value"))
+    per_key = keyed.groupBy("_key").agg(F.kll_sketch_agg_double("value", F.lit(k)).alias("_sk"),
+                                        F.count("value").alias("n"))
+    named = per_key.join(registry_by_key(sensors), "_key", "left").select(
+        F.col("reg_site_id").alias("site_id"),
+        F.coalesce(F.col("reg_clean_sensor_name"), F.col("_key")).alias("clean_sensor_name"), "_sk", "n")
+    merged = (named.groupBy("site_id", "clean_sensor_name")
+              .agg(F.kll_merge_agg_double("_sk", F.lit(k)).alias("_sk"), F.sum("n").alias("n"))
+              .filter(F.col("n") > 0))
+    return merged.select("site_id", "clean_sensor_name", "n",
+                         F.kll_sketch_get_quantile_double("_sk", F.lit(0.5)).alias("p50"),
+                         F.kll_sketch_get_quantile_double("_sk", F.lit(0.95)).alias("p95"))
+
+
 def active_sensors_per_day(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct reporting sensors per UTC day (HyperLogLog++)."""
     return (readings.groupBy(F.to_date("time").alias("day"))
