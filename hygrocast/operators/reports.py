@@ -60,18 +60,6 @@ def unknown_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     return per_key.join(reg, "sensor_key", "left_anti")
 
 
-def payload_profile(staged_extra: DataFrame) -> DataFrame:
-    """Per site and sensor name: how many payloads are numeric, objects, bare numbers or other."""
-    shape = ev.payload_shape("metric")
-    s = staged_extra.withColumn("_shape", shape)
-    return (s.groupBy("site_id", "clean_sensor_name")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.count("value").alias("n_numeric"),
-                 F.count(F.when(F.col("_shape") == "object", 1)).alias("n_object"),
-                 F.count(F.when(F.col("_shape") == "bare_number", 1)).alias("n_bare_number"),
-                 F.count(F.when(F.col("_shape") == "other", 1)).alias("n_other")))
-
-
 def payload_profile_from_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """``payload_profile`` over landed readings, counting per sensor id before the registry join."""
     shape = ev.payload_shape("metric")
@@ -183,15 +171,6 @@ def heavy_keys_per_day(raw: DataFrame, min_share: float = 0.04) -> DataFrame:
             .select("day", "kafka_key", "est_count"))
 
 
-def reading_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 95th percentile per site and sensor name (mergeable sketches)."""
-    agg = (staged.groupBy("site_id", "clean_sensor_name")
-           .agg(F.count("value").alias("n"),
-                F.percentile_approx("value", 0.5, accuracy).alias("p50"),
-                F.percentile_approx("value", 0.95, accuracy).alias("p95")))
-    return agg.filter(F.col("n") > 0)
-
-
 def quantiles_from_readings(readings: DataFrame, sensors: DataFrame, k: int = 2000) -> DataFrame:
     """Approximate median and 95th percentile per site and sensor name from mergeable sketches.
 
