@@ -61,7 +61,11 @@ def unknown_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def payload_profile_from_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """``payload_profile`` over landed readings, counting per sensor id before the registry join."""
+    """Per site and sensor name: how many payloads are numeric, objects, bare numbers or other.
+
+    Counted per normalised sensor id first; only those counts are joined
+    to the registry and summed per site and name.
+    """
     shape = ev.payload_shape("metric")
     keyed = readings.select(ev.sensor_key("sensor_id").alias("_key"), shape.alias("_shape"),
                             ev.reading_value("metric").alias("value"))
