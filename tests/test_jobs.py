@@ -112,3 +112,12 @@ def test_recent_frame_has_latest(spark, mid_dir):
     nulls = fr.select([F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(c) for c in names]).first()
     assert sum(nulls) == 0 or all(v in (0, len(pdf)) for v in nulls)
     assert isinstance(pdf, pd.DataFrame)
+
+
+def test_pivot_with_named_columns(spark):
+    rows = [(1, T, "a", 1.0), (1, T, "b", 2.0), (2, T, "a", 3.0), (1, T + dt.timedelta(minutes=15), "c", 4.0)]
+    wide = sensors.pivot_sensors(spark.createDataFrame(rows, MART), names=["b", "a"])
+    assert wide.columns == ["site_id", "timestamp", "b", "a"]
+    got = {(r.site_id, r.timestamp): (r.b, r.a) for r in wide.collect()}
+    assert got == {(1, T.replace(tzinfo=None)): (2.0, 1.0), (2, T.replace(tzinfo=None)): (None, 3.0),
+                   (1, (T + dt.timedelta(minutes=15)).replace(tzinfo=None)): (None, None)}
