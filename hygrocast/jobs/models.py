@@ -78,13 +78,24 @@ def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, first_after_days: int = 14,
-                            step_days: int = 7) -> DataFrame:
-    """Retrain at weekly origins and score the following week."""
+                            step_days: int = 7, parallel_fits: int = 4) -> DataFrame:
+    """Retrain at weekly origins and score the following week.
+
+    Each origin's model is an independent distributed fit; up to
+    ``parallel_fits`` of them are submitted from driver threads at once so
+    their jobs share the cluster instead of queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     matrix = feature_frame(spark, data_dir)
     lo, hi = matrix.agg(F.min("timestamp"), F.max("timestamp")).first()
-    results = []
+    origins = []
     origin = lo + dt.timedelta(days=first_after_days) if lo is not None else None
     while origin is not None and origin <= hi:
+        origins.append(origin)
+        origin = origin + dt.timedelta(days=step_days)
+
+    def evaluate(origin):
         end = origin + dt.timedelta(days=step_days)
         train = matrix.filter(F.col("timestamp") < F.lit(origin))
         test = matrix.filter((F.col("timestamp") >= F.lit(origin)) & (F.col("timestamp") < F.lit(end)))
@@ -94,8 +105,10 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, first_after_days
             scored = mx.score(mx.fit(train, "target_temp_1h"), test).withColumnRenamed("target_temp_1h", "label")
             m = mx.regression_metrics(scored).filter(F.col("site_id").isNull()).first()
             mae, r2 = m.mae, m.r2
-        results.append((origin, n_train, n_test, mae, r2))
-        origin = end
+        return (origin, n_train, n_test, mae, r2)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(origins)))) as pool:
+        results = list(pool.map(evaluate, origins))
     return spark.createDataFrame(
         results, "origin timestamp_ntz, n_train bigint, n_test bigint, mae double, r2 double")
 
