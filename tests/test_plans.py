@@ -48,3 +48,19 @@ def test_reports_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<site_id:bigint,bucket_15min:timestamp,clean_sensor_name:string,avg_value:decimal(12,4)>" in plan
     plan = _plan(ij.top_chatty_sensors(spark, small_dir))
     assert "ReadSchema: struct<time:timestamp,sensor_id:string>" in plan
+
+
+@pytest.mark.parametrize("name", sorted(BUILDERS))
+def test_no_cross_joins(spark, small_dir, name):
+    plan = _plan(BUILDERS[name](spark, small_dir))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_flagship_has_no_cross_join(spark, small_dir):
+    mart = common.mart(spark, small_dir)
+    from hygrocast.operators.sensors import indoor_pair
+    joined = fx.join_weather(indoor_pair(mart, common.selection(spark, small_dir)),
+                             common.sites(spark, small_dir), common.outdoor_series(spark, small_dir))
+    plan = _plan(fx.features_from_joined(joined))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "SinglePartition" not in plan
