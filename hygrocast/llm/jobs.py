@@ -6,9 +6,10 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hygrocast.jobs.common import store
-from hygrocast.llm import bpe, packing, setsketch
+from hygrocast.llm import bpe, packing, repeats, setsketch, toxicity
 from hygrocast.sources.tables import table_path
 
 #: File name of the word-end BPE vocabulary in the tokenizer folder.
@@ -52,3 +53,31 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | No
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return setsketch.near_duplicates(documents(spark, data_dir))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the words of 50-word passages that an earlier document has."""
+    return repeats.remove_repeats(documents(spark, data_dir))
+
+
+def bucket(parts: int) -> F.Column:
+    """Which of ``parts`` folds a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+#: Score from which a document counts as toxic.
+TOXIC = 0.7
+
+
+def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.Model:
+    """Learned from the labelled documents of two folds in three."""
+    labels = spark.read.parquet(table_path(data_dir, "labels")).filter(bucket(3) != 1)
+    return toxicity.learn(docs, labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by a model of those outside the held-out fold."""
+    docs = documents(spark, data_dir)
+    scored = toxicity.score(docs, toxicity_model(spark, data_dir, docs))
+    return scored.select("doc_id", (bucket(3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
