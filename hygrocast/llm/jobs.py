@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrocast.jobs.common import store
-from hygrocast.llm import bpe, packing, repeats, setsketch, toxicity
+from hygrocast.llm import bpe, packing, repeats, secrets, setsketch, toxicity
 from hygrocast.sources.tables import table_path
 
 #: File name of the word-end BPE vocabulary in the tokenizer folder.
@@ -81,3 +81,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity_model(spark, data_dir, docs))
     return scored.select("doc_id", (bucket(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of what the fixed patterns find, and all spans."""
+    docs = documents(spark, data_dir)
+    found = secrets.find(docs, secrets.learn(docs))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != "model")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
