@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrocast.jobs.common import store
-from hygrocast.llm import bpe, packing, repeats, secrets, setsketch, toxicity
+from hygrocast.llm import bpe, language, packing, repeats, secrets, setsketch, toxicity
 from hygrocast.sources.tables import table_path
 
 #: File name of the word-end BPE vocabulary in the tokenizer folder.
@@ -97,3 +97,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     fixed = F.filter("spans", lambda s: s["kind"] != "model")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document by a model of those outside the held-out fold."""
+    docs = documents(spark, data_dir)
+    model = language.learn(docs.filter(bucket(4) != 2))
+    return language.identify(docs, model).select("doc_id", (bucket(4) == 2).alias("held_out"), "lang_pred", "score")
