@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrocast.jobs.common import store
-from hygrocast.llm import bpe, language, packing, repeats, secrets, setsketch, toxicity
+from hygrocast.llm import bpe, language, neighbours, packing, repeats, secrets, setsketch, toxicity
 from hygrocast.sources.tables import table_path
 
 #: File name of the word-end BPE vocabulary in the tokenizer folder.
@@ -104,3 +104,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     model = language.learn(docs.filter(bucket(4) != 2))
     return language.identify(docs, model).select("doc_id", (bucket(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return neighbours.search(vectors, vectors.filter("vec_id % 50 = 0"), 5)
