@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrocast.jobs.common import store
-from hygrocast.llm import bpe, language, neighbours, packing, repeats, secrets, setsketch, toxicity
+from hygrocast.llm import bpe, context_tree, language, neighbours, packing, repeats, secrets, setsketch, toxicity, unigram
 from hygrocast.sources.tables import table_path
 
 #: File name of the word-end BPE vocabulary in the tokenizer folder.
@@ -110,3 +110,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     return neighbours.search(vectors, vectors.filter("vec_id % 50 = 0"), 5)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by context-tree weighting, and by word frequencies as a yardstick."""
+    docs = documents(spark, data_dir)
+    learned = bucket(10) != 0
+    model = context_tree.learn(docs.filter(learned))
+    scored = context_tree.score(docs, model).select("doc_id", F.col("log10_probability").alias("score"))
+    return unigram.score(docs, learned).join(scored, "doc_id").select(
+        "doc_id", (bucket(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
