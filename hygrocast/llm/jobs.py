@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrocast.jobs.common import store
-from hygrocast.llm import bpe, context_tree, language, neighbours, packing, repeats, secrets, setsketch, toxicity, unigram
+from hygrocast.llm import bpe, context_tree, imatch, language, neighbours, packing, repeats, secrets, setsketch, toxicity, unigram
 from hygrocast.sources.tables import table_path
 
 #: File name of the word-end BPE vocabulary in the tokenizer folder.
@@ -120,3 +120,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = context_tree.score(docs, model).select("doc_id", F.col("log10_probability").alias("score"))
     return unigram.score(docs, learned).join(scored, "doc_id").select(
         "doc_id", (bucket(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness."""
+    return imatch.compare_edited(documents(spark, data_dir))

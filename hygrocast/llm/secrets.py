@@ -11,9 +11,11 @@ half of its examples, so that it also knows secrets that nothing announces.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -171,35 +173,44 @@ def learn(docs: DataFrame, documents: int = LEARN_DOCUMENTS, most: int = LEARN_C
     return network
 
 
+def spans_of(texts: list[str], network: Network | None) -> list[list[Span]]:
+    """All spans of each text, by start."""
+    found = [patterns(t) for t in texts]
+    if network is not None:
+        others = [(i, a, b) for i, t in enumerate(texts) for a, b in candidates(t, found[i])]
+        if others:
+            likely = network.probabilities(symbols([window(texts[i], a) for i, a, _ in others])) >= network.threshold
+            for (i, a, b), yes in zip(others, likely, strict=True):
+                if yes:
+                    found[i].append(("model", a, b))
+    return [sorted(f, key=lambda s: (s[1], KINDS.index(s[0]))) for f in found]
+
+
 def find(docs: DataFrame, network: Network | None) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end in code points) of every document; null counts as empty.
 
     Spans of the patterns are all there; those of the network, of kind
     ``model``, never overlap them.
     """
-    def work(column: pa.Array) -> list[tuple]:
-        texts = [t or "" for t in column.to_pylist()]
-        found = [patterns(t) for t in texts]
-        if network is not None:
-            others = [(i, a, b) for i, t in enumerate(texts) for a, b in candidates(t, found[i])]
-            if others:
-                likely = network.probabilities(symbols([window(texts[i], a) for i, a, _ in others])) >= network.threshold
-                for (i, a, b), yes in zip(others, likely, strict=True):
-                    if yes:
-                        found[i].append(("model", a, b))
-        return [(sorted(f, key=lambda s: (s[1], KINDS.index(s[0]))),) for f in found]
-
-    return per_batch(docs, "spans array<struct<kind: string, start: int, end: int>>", work)
-
-
-def redacted(text: F.Column, spans: F.Column, mark: str = "[secret]") -> F.Column:
-    """The text with each span replaced by ``mark``; spans are by start and may overlap."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(done: F.Column, span: F.Column) -> F.Column:
-        begin = F.greatest(done["at"], span["start"])
-        more = F.when(span["end"] <= done["at"], "").when(span["start"] < done["at"], "").otherwise(
-            F.concat(F.substring(text, done["at"] + 1, begin - done["at"]), F.lit(mark)))
-        return F.struct(F.concat(done["out"], more).alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
-
-    return F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    return per_batch(docs, "spans array<struct<kind: string, start: int, end: int>>",
+                     lambda column: [(spans,) for spans in spans_of([t or "" for t in column.to_pylist()], network)])
+
+
+def redact(text: str, spans: list[Span], mark: str = "[secret]") -> str:
+    """The text with ``mark`` for each stretch that spans cover."""
+    parts, done = [], 0
+    for _, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], mark]
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
+def redactor(network: Network | None) -> Callable[[F.Column], F.Column]:
+    """A column function that redacts secrets; null stays null."""
+    @F.pandas_udf("string")
+    def run(texts: pd.Series) -> pd.Series:
+        plain = [t or "" for t in texts]
+        return pd.Series([None if old is None else redact(t, s) for old, t, s in zip(texts, plain, spans_of(plain, network), strict=True)], dtype=object)
+
+    return run

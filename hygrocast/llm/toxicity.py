@@ -15,10 +15,12 @@ import math
 import re
 import zlib
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -206,3 +208,12 @@ def fit(model: Model, docs: DataFrame, known: DataFrame) -> Model:
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document; null counts as empty and has the lowest score."""
     return per_batch(docs, "score double", lambda column: [(model.score(t),) for t in column.to_pylist()])
+
+
+def scorer(model: Model) -> Callable[[F.Column], F.Column]:
+    """A column function from texts to scores."""
+    @F.pandas_udf("double")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(t) for t in texts], dtype=float)
+
+    return run
