@@ -44,7 +44,7 @@ HASH_BYTES = 32
 KEPT_IDS = 1 << 25
 
 #: Bytes of text whose distinct words are encoded together.
-WORD_RUN_BYTES = 1 << 22
+WORD_RUN_BYTES = 1 << 21
 
 #: Documents whose results are returned together.
 OUTPUT_ROWS = 2000

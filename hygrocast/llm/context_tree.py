@@ -32,7 +32,7 @@ DEPTH = 5
 CONTEXTS = 32_768
 
 #: Bytes of text whose runs are counted before they are sent on.
-COUNT_BYTES = 1 << 23
+COUNT_BYTES = 1 << 22
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
