@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +19,14 @@ def utc_wall_clock(c) -> Column:
     return _col(c).cast("timestamp_ntz")
 
 
-def as_instant(c) -> Column:
-    """A UTC wall-clock TIMESTAMP_NTZ back to a TIMESTAMP instant."""
-    return _col(c).cast("timestamp")
+def utc_literal(moment: dt.datetime | str) -> Column:
+    """A moment as a TIMESTAMP; without a zone it is UTC, whatever the zone of this Python process."""
+    if isinstance(moment, str):
+        return F.lit(moment).cast("timestamp")
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    since = moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)))
 
 
 def epoch_to_wall_clock(c) -> Column:
@@ -37,7 +44,3 @@ def bucket_start(c, seconds: int = BUCKET_SECONDS) -> Column:
 def slot(c, seconds: int = BUCKET_SECONDS) -> Column:
     """Index of the ``seconds``-wide bucket holding ``c`` (integer, epoch based)."""
     return F.floor(F.unix_micros(_col(c).cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("long")
-
-
-def plus_minutes(c, minutes: int) -> Column:
-    return _col(c) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes), F.lit(0))

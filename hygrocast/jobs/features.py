@@ -22,9 +22,10 @@ def select_sensors(spark: SparkSession, data_dir: str, temp_key: str = "temperat
     mart = common.mart(spark, data_dir)
     sel = common.selection(spark, data_dir, temp_key, hum_key)
     missing = selection_report(mart, sel)
-    if not missing.isEmpty():
-        fx.log.warning("sites without a %s/%s sensor pair: %s", temp_key, hum_key,
-                       [r.site_id for r in missing.limit(100).collect()])
+    report = common.store(missing, spark, "sites_without_sensor_pair")
+    if n := report.count():
+        fx.log.warning("%s sites without a %s/%s sensor pair, listed in %s", n, temp_key, hum_key,
+                       report.inputFiles()[0].rsplit("/", 1)[0])
     return sel
 
 
@@ -39,12 +40,20 @@ def joined_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.join_weather(indoor, common.sites(spark, data_dir), common.outdoor_series(spark, data_dir))
 
 
-def filled_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def filled_sensors(wide: DataFrame) -> DataFrame:
+    """Fill the sensor columns (all after the first two) of a wide frame per site.
+
+    They go by their place, as sensor names may hold dots or differ only in case.
+    """
+    plain = wide.toDF("site_id", "timestamp", *[f"sensor_{k}" for k in range(len(wide.columns) - 2)])
+    filled = series.forward_backward_fill(plain, ["site_id"], "timestamp", plain.columns[2:])
+    return filled.select(plain.columns).toDF(*wide.columns)
+
+
+def filled_wide(spark: SparkSession, data_dir: str, names=None) -> DataFrame:
     """The wide mart with every sensor column forward- then backward-filled per site."""
     mart = common.mart(spark, data_dir)
-    wide = pivot_sensors(mart)
-    names = [c for c in wide.columns if c not in ("site_id", "timestamp")]
-    return series.forward_backward_fill(wide, ["site_id"], "timestamp", names)
+    return filled_sensors(pivot_sensors(mart, names))
 
 
 def feature_frame(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
@@ -133,7 +142,7 @@ def latest_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_frame(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
-                 days: int = 30) -> DataFrame:
+                 days: int = 30, names=None) -> DataFrame:
     """The last ``days`` of each site's buckets, pivoted wide and gap-filled."""
     mart = common.mart(spark, data_dir)
     if as_of is None:
@@ -141,15 +150,15 @@ def recent_frame(spark: SparkSession, data_dir: str, as_of: dt.datetime | None =
     kept = fx.window_of_days(mart, as_of, days)
     if kept.isEmpty():
         raise ValueError(f"no mart rows in the {days} days before {as_of}")
-    wide = pivot_sensors(kept)
-    names = [c for c in wide.columns if c not in ("site_id", "timestamp")]
-    filled = series.forward_backward_fill(wide, ["site_id"], "timestamp", names)
-    return fx.add_latest(filled).select("site_id", "timestamp", *names, "latest_timestamp")
+    filled = filled_sensors(pivot_sensors(kept, names))
+    latest = kept.groupBy("site_id").agg(F.max("bucket_15min").cast("timestamp_ntz").alias("latest_timestamp"))
+    joined = filled.join(latest.withColumnRenamed("site_id", "_site"), F.col("site_id") == F.col("_site"))
+    return joined.drop("_site")
 
 
 def default_as_of(mart: DataFrame) -> dt.datetime:
     """The run clock for replays: the end of the mart's last bucket."""
-    latest = mart.agg(F.max("bucket_15min")).first()[0]
+    latest = mart.agg(F.max("bucket_15min").cast("timestamp_ntz")).first()[0]
     if latest is None:
         raise ValueError("the climate mart is empty")
     return latest + dt.timedelta(minutes=15)
@@ -169,8 +178,9 @@ def trailing_window(spark: SparkSession, data_dir: str, as_of=None, days: int =
 
 
 def latest_feature_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's last feature row: the scoring input of a next-step forecast."""
-    return fx.latest_per_key(feature_frame(spark, data_dir), ["site_id"])
+    """Each site's last row with all required inputs, its targets still unknown: what a forecast starts from."""
+    rows = fx.features_from_joined(joined_weather(spark, data_dir), drop_incomplete=False)
+    return fx.latest_per_key(rows.dropna(subset=list(fx.REQUIRED_INPUTS)), ["site_id"])
 
 
 def vapour_pressures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hygrocast.functions.timecols import utc_literal
 from hygrocast.jobs import common
 from hygrocast.operators import forecasts as fc
 from hygrocast.session import new_location
@@ -45,8 +46,8 @@ def forecast_append_idempotent(spark: SparkSession, data_dir: str, cut: dt.datet
         lo, hi = log.agg(F.min("created_at"), F.max("created_at")).first()
         cut = lo + (hi - lo) / 2 if lo is not None else dt.datetime(1970, 1, 1)
     path = new_location(spark, "forecast_log")
-    log.filter(F.col("created_at") < F.lit(cut).cast("timestamp_ntz")).write.parquet(path)
-    offered = log.filter(F.col("created_at") >= (F.lit(cut).cast("timestamp_ntz") - F.expr("INTERVAL 1 DAY")))
+    log.filter(F.col("created_at") < utc_literal(cut).cast("timestamp_ntz")).write.parquet(path)
+    offered = log.filter(F.col("created_at") >= (utc_literal(cut).cast("timestamp_ntz") - F.expr("INTERVAL 1 DAY")))
     candidates = fc.latest_per_key(offered).select(*log.columns)
     for _ in range(2):
         append_new(spark, candidates, path, list(fc.KEY))

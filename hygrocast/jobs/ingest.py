@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hygrocast.functions.timecols import utc_literal
 from hygrocast.jobs import common
 from hygrocast.operators import ingest, reports, staging
 from hygrocast.session import new_location
 from hygrocast.sinks.tables import overwrite_partitions
-from hygrocast.sources.tables import read_table
+from hygrocast.sources.tables import SENSOR_DATA, read_table
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,19 +54,16 @@ def batch_ingest(spark: SparkSession, data_dir: str, now=None, landed_path: str
     """Backfill: land every topic record in one batch, rejects to a quarantine table.
 
     Landed rows are written partitioned by date with dynamic partition
-    overwrite, so a rerun over the same input replaces the same dates and
-    adds nothing.  Returns the landed rows read back.
+    overwrite, and so are rejects by reason: a rerun over the same input
+    replaces the same partitions and adds nothing.  Returns the landed rows read back.
     """
     now = now if now is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     landed_path = landed_path or new_location(spark, "landed_readings")
     quarantine_path = quarantine_path or new_location(spark, "ingest_quarantine")
-    parsed = ingest.parse_records(topic(spark, data_dir), now).cache()
-    try:
-        overwrite_partitions(ingest.with_date(ingest.accepted(parsed)), landed_path, ["date"])
-        ingest.rejected(parsed).write.mode("append").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(landed_path).select(*ingest.LANDED_COLS)
+    parsed = ingest.parse_records(topic(spark, data_dir), now)
+    overwrite_partitions(ingest.with_date(ingest.accepted(parsed)), landed_path, ["date"])
+    overwrite_partitions(ingest.rejected(parsed), quarantine_path, ["reason"])
+    return spark.read.schema(SENSOR_DATA).parquet(landed_path).select(*ingest.LANDED_COLS)
 
 
 def dedupe_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +135,12 @@ def mart_refresh(spark: SparkSession, data_dir: str, cut: dt.datetime | None = N
     rd = readings(spark, data_dir)
     reg = registry(spark, data_dir)
     if cut is None:
-        lo, hi = rd.agg(F.min("time"), F.max("time")).first()
+        lo, hi = rd.agg(*[f("time").cast("timestamp_ntz") for f in (F.min, F.max)]).first()
         cut = lo + (hi - lo) / 2
     path = new_location(spark, "mart_refresh")
-    first = staging.reading_means(rd.filter(F.col("time") < F.lit(cut)), reg)
+    first = staging.reading_means(rd.filter(F.col("time") < utc_literal(cut)), reg)
     first.withColumn("date", F.to_date("bucket_15min")).write.partitionBy("date").parquet(path)
-    refresh_days(spark, path, rd.filter(F.col("time") >= F.lit(cut)), rd, reg)
+    refresh_days(spark, path, rd.filter(F.col("time") >= utc_literal(cut)), rd, reg)
     return spark.read.parquet(path).select(*staging.MART_KEY, "avg_value")
 
 
@@ -151,8 +151,11 @@ def refresh_days(spark: SparkSession, path: str, new_rows: DataFrame, all_rows:
     A reading belongs to the UTC day of its 15-minute bucket, so a late
     row updates exactly the old day it falls in.
     """
-    days = new_rows.select(F.to_date("time").alias("date")).distinct()
-    touched = all_rows.join(days, F.to_date(all_rows["time"]) == days["date"], "left_semi")
+    days = sorted(r["date"] for r in new_rows.select(F.to_date("time").alias("date")).distinct().collect() if r["date"])
+    # Few days are touched; as ranges of time they reach the scan.
+    midnight = [dt.datetime(d.year, d.month, d.day) for d in days]
+    spans = [(F.col("time") >= utc_literal(m)) & (F.col("time") < utc_literal(m + dt.timedelta(days=1))) for m in midnight]
+    touched = all_rows.filter(reduce(or_, spans, F.lit(False)))
     means = staging.reading_means(touched, sensors)
     overwrite_partitions(means.withColumn("date", F.to_date("bucket_15min")), path, ["date"])
 
@@ -161,7 +164,7 @@ def sensor_last_seen(spark: SparkSession, data_dir: str, as_of=None, stale_after
     """Per registered sensor: readings, last time and staleness."""
     rd = readings(spark, data_dir)
     if as_of is None:
-        as_of = rd.agg(F.max("time")).first()[0]
+        as_of = rd.agg(F.max("time").cast("timestamp_ntz")).first()[0]
     return reports.last_seen(rd, registry(spark, data_dir), as_of, stale_after_hours)
 
 

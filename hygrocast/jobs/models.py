@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hygrocast.functions.timecols import utc_literal
 from hygrocast.jobs import common
 from hygrocast.jobs.features import default_as_of, feature_frame
 from hygrocast.operators import series
@@ -38,7 +39,7 @@ def _fit_and_score(spark: SparkSession, data_dir: str, label: str, save_as: str
         path = new_location(spark, save_as)
         model.write().save(path)
         log.info("model saved to %s", path)
-    scored = mx.score(model, test.dropna(subset=list(fx.FEATURE_COLS)))
+    scored = mx.score(model, test)
     return split, model, scored.select("site_id", "timestamp", F.col(label).alias("label"), "prediction")
 
 
@@ -97,8 +98,8 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, first_after_days
 
     def evaluate(origin):
         end = origin + dt.timedelta(days=step_days)
-        train = matrix.filter(F.col("timestamp") < F.lit(origin))
-        test = matrix.filter((F.col("timestamp") >= F.lit(origin)) & (F.col("timestamp") < F.lit(end)))
+        train = matrix.filter(F.col("timestamp") < utc_literal(origin).cast("timestamp_ntz"))
+        test = matrix.filter((F.col("timestamp") >= utc_literal(origin).cast("timestamp_ntz")) & (F.col("timestamp") < utc_literal(end).cast("timestamp_ntz")))
         n_train, n_test = train.count(), test.count()
         mae = r2 = None
         if n_train and n_test:
@@ -177,7 +178,7 @@ def forecast_rows(spark: SparkSession, data_dir: str, as_of=None, created_at=Non
     scored = mx.score(model, inputs)
     return scored.select(
         "site_id",
-        F.lit(created_at).cast("timestamp_ntz").alias("created_at"),
+        utc_literal(created_at).cast("timestamp_ntz").alias("created_at"),
         (F.col("latest_timestamp") + F.expr("INTERVAL 15 MINUTES")).alias("target_timestamp"),
         "room_sensor",
         mx.round_half_up(F.col("prediction")).alias("predicted_temp"),

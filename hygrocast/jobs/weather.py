@@ -8,6 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hygrocast.functions.timecols import utc_literal
+from hygrocast.jobs.common import store
 from hygrocast.jobs import common
 from hygrocast.operators import reports
 from hygrocast.operators import weather as wx
@@ -41,8 +43,9 @@ def weather_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged outdoor series per coordinate, stored as a table; invalid fetches are reported."""
     resp = responses(spark, data_dir)
     bad = wx.invalid_fetches(resp).select("fetch_id", "grid_len", "len_temp", "len_rh", "len_rad")
-    for r in bad.limit(1000).collect():
-        log.warning("invalid weather fetch %s: grid %s, arrays %s/%s/%s", *r)
+    report = store(bad, spark, "invalid_fetches")
+    if n := report.count():
+        log.warning("%s invalid weather fetches, listed in %s", n, report.inputFiles()[0].rsplit("/", 1)[0])
     series = wx.weather_series(resp).withColumn("date", F.to_date("timestamp"))
     path = new_location(spark, "weather_series")
     series.write.partitionBy("date").parquet(path)
@@ -63,12 +66,12 @@ def weather_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime | None =
     """
     resp = responses(spark, data_dir)
     if cut is None:
-        lo, hi = resp.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+        lo, hi = resp.agg(*[f("fetched_at").cast("timestamp_ntz") for f in (F.min, F.max)]).first()
         cut = lo + (hi - lo) / 2 if lo is not None else dt.datetime(1970, 1, 1)
     path = new_location(spark, "weather_store")
-    stored = wx.weather_series(resp.filter(F.col("fetched_at") < F.lit(cut)))
+    stored = wx.weather_series(resp.filter(F.col("fetched_at") < utc_literal(cut)))
     stored.withColumn("date", F.to_date("timestamp")).write.partitionBy("date").parquet(path)
-    upsert_series(spark, path, wx.weather_series(resp.filter(F.col("fetched_at") >= F.lit(cut))))
+    upsert_series(spark, path, wx.weather_series(resp.filter(F.col("fetched_at") >= utc_literal(cut))))
     return spark.read.parquet(path).drop("date")
 
 

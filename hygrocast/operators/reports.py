@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hygrocast.functions.timecols import utc_literal
 from hygrocast.functions import events as ev
 from hygrocast.operators import series
 from hygrocast.operators.staging import registry_by_key
@@ -45,7 +46,7 @@ def last_seen(readings: DataFrame, sensors: DataFrame, as_of, stale_after_hours:
                .agg(F.count(F.lit(1)).alias("n_readings"), F.max("time").alias("last_time")))
     reg = sensors.select("sensor_id", "site_id", ev.sensor_key("sensor_id").alias("_key"))
     out = reg.join(per_key, "_key", "left")
-    limit = F.lit(as_of).cast("timestamp") - F.make_dt_interval(
+    limit = utc_literal(as_of) - F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), F.lit(float(stale_after_hours) * 3600.0))
     return out.select("sensor_id", "site_id", F.coalesce("n_readings", F.lit(0)).cast("long").alias("n_readings"),
                       "last_time", (F.col("last_time").isNull() | (F.col("last_time") < limit)).alias("stale"))

@@ -92,10 +92,12 @@ def pivot_sensors(mart: DataFrame, names: Sequence[str] | None = None,
     keys = list(keys)
     if names is None:
         names = sensor_names(mart)
-    cells = (mart.repartition(*keys, "bucket_15min")
-             .groupBy(*keys, "bucket_15min", NAME)
+    # Columns go by their name's place in the list, as names may hold dots or differ only in case.
+    place = F.array_position(F.array(*[F.lit(n) for n in names]), F.col(NAME)).cast("int")
+    cells = (mart.withColumn("_place", place).repartition(*keys, "bucket_15min")
+             .groupBy(*keys, "bucket_15min", "_place")
              .agg(F.count(F.lit(1)).alias("_n"), F.first("avg_value").alias("_v"))
              .withColumn("_v", _dup_guard(F.col("_n"), F.col("_v"), "key, bucket and sensor name")))
-    wide = cells.groupBy(*keys, "bucket_15min").pivot(NAME, list(names)).agg(F.first("_v"))
+    wide = cells.groupBy(*keys, "bucket_15min").pivot("_place", list(range(1, len(names) + 1))).agg(F.first("_v"))
     return wide.select(*keys, utc_wall_clock("bucket_15min").alias("timestamp"),
-                       *[F.col(f"`{n}`").cast("double").alias(n) for n in names])
+                       *[F.col(f"`{k}`").cast("double").alias(n) for k, n in enumerate(names, 1)])

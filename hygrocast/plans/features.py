@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hygrocast.functions.psychro import absolute_humidity
-from hygrocast.functions.timecols import BUCKET_SECONDS
+from hygrocast.functions.timecols import BUCKET_SECONDS, utc_literal
 from hygrocast.operators import series
 from hygrocast.operators.sensors import indoor_pair
 from hygrocast.operators.weather import SERIES_COLS, site_coordinates
@@ -30,6 +30,8 @@ FEATURE_COLS = ("indoor_temp", "indoor_abs_humidity", "outdoor_temp", "outdoor_a
 MATRIX_COLS = ("indoor_temp", "indoor_hum", *SERIES_COLS, "indoor_abs_humidity", "outdoor_abs_humidity",
                "indoor_temp_lag_1h", "indoor_hum_lag_1h", "target_temp_1h", "target_hum_1h")
 REQUIRED = ("indoor_temp", "target_temp_1h", "indoor_temp_lag_1h", "outdoor_temp")
+# What a row needs to be scored: its target lies in the future.
+REQUIRED_INPUTS = tuple(c for c in REQUIRED if not c.startswith("target_"))
 
 
 def join_weather(indoor: DataFrame, sites: DataFrame, series_df: DataFrame,
@@ -165,7 +167,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = "timestamp") ->
 
 def window_of_days(mart: DataFrame, as_of, days: int) -> DataFrame:
     """Mart rows strictly after ``as_of - days`` (no upper bound)."""
-    lower = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))
+    lower = utc_literal(as_of) - F.make_dt_interval(F.lit(days))
     return mart.filter(F.col("bucket_15min") > lower)
 
 
@@ -208,9 +210,10 @@ def room_indoor(mart: DataFrame, pairs: DataFrame) -> DataFrame:
                     "indoor_temp", "indoor_hum"))
 
 
-def room_feature_matrix(mart: DataFrame, sensors: DataFrame, sites: DataFrame, series_df: DataFrame) -> DataFrame:
+def room_feature_matrix(mart: DataFrame, sensors: DataFrame, sites: DataFrame, series_df: DataFrame,
+                        drop_incomplete: bool = True) -> DataFrame:
     """The feature matrix per (site, room) pair instead of per site."""
     keys = ["site_id", "room"]
     indoor = room_indoor(mart, room_pairs(mart, sensors))
     joined = join_weather(indoor, sites, series_df, keys=keys)
-    return features_from_joined(joined, keys=keys)
+    return features_from_joined(joined, keys=keys, drop_incomplete=drop_incomplete)

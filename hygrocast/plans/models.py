@@ -27,9 +27,16 @@ HOUR_MODEL = dict(maxIter=50, stepSize=0.05, minInstancesPerNode=5, seed=42, max
 STEP_MODEL = dict(maxIter=50, stepSize=0.1, minInstancesPerNode=20, seed=42, maxDepth=5, maxBins=255)
 
 
+# Stands for a missing feature value.
+MISSING = -9999.0
+
+
 def fit(train: DataFrame, label: str, features: Sequence[str] = FEATURE_COLS,
         params: dict | None = None) -> PipelineModel:
-    """Fit ``label`` on ``features``; rows lacking any of them are skipped.
+    """Fit ``label`` on ``features``; rows without a label are skipped.
+
+    A missing feature counts as ``MISSING``, which no measurement reaches,
+    here and in ``score``: trees tell it apart, and no row is lost.
 
     Boosting keeps running predictions for every round; with a checkpoint
     folder set, MLlib checkpoints them every ``checkpointInterval`` rounds
@@ -37,14 +44,17 @@ def fit(train: DataFrame, label: str, features: Sequence[str] = FEATURE_COLS,
     """
     ensure_checkpoint_dir(train.sparkSession)
     params = {"checkpointInterval": 10, **(HOUR_MODEL if params is None else params)}
-    rows = train.dropna(subset=[label, *features])
+    rows = train.dropna(subset=[label]).fillna(MISSING, subset=list(features))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction", **params)
     return Pipeline(stages=[assembler, gbt]).fit(rows)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).drop("features")
+    inputs = model.stages[0].getInputCols()
+    filled = rows.withColumns({f"_given_{c}": F.col(c) for c in inputs}).fillna(MISSING, subset=inputs)
+    scored = model.transform(filled).drop("features")
+    return scored.withColumns({c: F.col(f"_given_{c}") for c in inputs}).drop(*[f"_given_{c}" for c in inputs])
 
 
 def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction",
