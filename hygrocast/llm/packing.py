@@ -32,7 +32,7 @@ from hygrocast.llm.bpe import encoded
 
 #: Classes of lengths in the linear program, and its rounds of reweighting.
 CLASSES = 128
-ROUNDS = 1000
+ROUNDS = 3000
 
 #: Shares into which the rows of one length are dealt to number them.
 SHARES = 256
