@@ -145,7 +145,9 @@ def _prior(reading: Reading) -> float:
 def _words_of(text: str) -> tuple[list[str], int]:
     """Distinct words that a stem may begin, and a number that near copies mostly share."""
     words = {w for w in _WORD.findall(text.lower()) if len(w) >= STEMS[0]}
-    return list(words), min((zlib.crc32(w.encode()) for w in words if len(w) > STEMS[-1]), default=zlib.crc32(text.encode()))
+    # Three words picked by their hashes: copies mostly have them in common, other texts hardly ever.
+    few = sorted(words, key=lambda w: zlib.crc32(w.encode()))[:3]
+    return list(words), zlib.crc32(" ".join(few or [text]).encode())
 
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = LEARN_DOCUMENTS) -> Model:
