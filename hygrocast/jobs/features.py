@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from hygrocast.functions.psychro import absolute_humidity, dew_point
 from hygrocast.jobs import common
 from hygrocast.operators import series
-from hygrocast.operators.sensors import indoor_pair, pivot_sensors, selection_report
+from hygrocast.operators.sensors import indoor_pair, pivot_sensors, require_selection, select_by_kind, selection_report
 from hygrocast.operators.weather import site_weather as weather_per_site
 from hygrocast.plans import features as fx
+from hygrocast.sources.tables import read_table
 
 
 def select_sensors(spark: SparkSession, data_dir: str, temp_key: str = "temperatur",
@@ -21,12 +22,23 @@ def select_sensors(spark: SparkSession, data_dir: str, temp_key: str = "temperat
     """Each site's indoor temperature and humidity sensor, chosen by name keyword."""
     mart = common.mart(spark, data_dir)
     sel = common.selection(spark, data_dir, temp_key, hum_key)
-    missing = selection_report(mart, sel)
+    report_missing(selection_report(mart, sel), spark)
+    return sel
+
+
+def select_sensors_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's indoor temperature and humidity sensor, chosen by registry kind and room."""
+    mart = common.mart(spark, data_dir)
+    sel = common.store(select_by_kind(mart, read_table(spark, data_dir, "sensors")), spark, "sensor_pairs")
+    report_missing(selection_report(mart, sel), spark)
+    return require_selection(sel)
+
+
+def report_missing(missing: DataFrame, spark: SparkSession) -> None:
+    """Store the sites without a sensor pair, and log how many there are."""
     report = common.store(missing, spark, "sites_without_sensor_pair")
     if n := report.count():
-        fx.log.warning("%s sites without a %s/%s sensor pair, listed in %s", n, temp_key, hum_key,
-                       report.inputFiles()[0].rsplit("/", 1)[0])
-    return sel
+        fx.log.warning("%s sites without a sensor pair, listed in %s", n, report.inputFiles()[0].rsplit("/", 1)[0])
 
 
 def pivot_mart(spark: SparkSession, data_dir: str, names=None) -> DataFrame:

@@ -57,6 +57,37 @@ def _dup_guard(count_col, value_col, what: str):
     return F.when(count_col > 1, F.raise_error(F.lit(f"duplicate mart rows for one {what}"))).otherwise(value_col)
 
 
+def select_by_kind(mart: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per site, the temperature and humidity sensor that the registry names as such.
+
+    Names are compared ignoring case.  Only where a site has no registered
+    sensor of a kind do unregistered names with the kind's keyword count.
+    A pair from one room comes first, then the sensor that began earliest.
+    Returns ``site_id``, ``room`` (null unless shared), ``temp_sensor`` and
+    ``hum_sensor``.
+    """
+    names = mart.groupBy("site_id", NAME).agg(F.min("bucket_15min").alias("since")).withColumn("key", F.lower(NAME))
+    listed = sensors.filter(F.col("clean_sensor_name").isNotNull()).select(
+        "site_id", F.lower("clean_sensor_name").alias("key"), "kind", "room")
+    known = (names.join(listed.filter(F.col("kind").isin("temperature", "humidity")), ["site_id", "key"])
+             .groupBy("site_id", "kind", NAME).agg(F.min("since").alias("since"), F.collect_set("room").alias("rooms")))
+    named = F.array_compact(F.array(F.when(F.col("key").contains("temperatur"), "temperature"),
+                                    F.when(F.col("key").contains("feuchtigkeit"), "humidity")))
+    unknown = (names.join(listed, ["site_id", "key"], "left_anti")
+               .select("site_id", F.explode(named).alias("kind"), NAME, "since", F.array().cast("array<string>").alias("rooms"))
+               .join(known.select("site_id", "kind").distinct(), ["site_id", "kind"], "left_anti"))
+    candidates = known.unionByName(unknown)
+
+    def of(kind: str, prefix: str) -> DataFrame:
+        return candidates.filter(F.col("kind") == kind).select(
+            "site_id", F.col("since").alias(f"{prefix}_since"), F.col(NAME).alias(f"{prefix}_sensor"), F.col("rooms").alias(f"{prefix}_rooms"))
+
+    pairs = of("temperature", "temp").join(of("humidity", "hum"), "site_id").withColumn(
+        "room", F.array_min(F.array_intersect("temp_rooms", "hum_rooms")))
+    first = F.min(F.struct(F.col("room").isNull().alias("apart"), "temp_since", "temp_sensor", "hum_since", "hum_sensor", "room")).alias("best")
+    return pairs.groupBy("site_id").agg(first).select("site_id", "best.room", "best.temp_sensor", "best.hum_sensor")
+
+
 def indoor_pair(mart: DataFrame, selection: DataFrame) -> DataFrame:
     """Every bucket of each selected site, with the chosen pair as two columns.
 

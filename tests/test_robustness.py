@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hygrocast.functions.timecols import utc_literal
 from hygrocast.jobs import features, ingest, models, streams
 from hygrocast.operators import ingest as landing
-from hygrocast.operators.sensors import pivot_sensors
+from hygrocast.operators.sensors import pivot_sensors, select_by_kind
 from hygrocast.sinks.tables import write_batch
 from hygrocast.sources.tables import read_table
 
@@ -85,3 +85,17 @@ def test_every_test_row_is_scored(spark, small_dir):
 def test_refresh_reads_only_touched_days(spark, small_dir):
     rows = read_table(spark, small_dir, "sensor_data").filter(F.col("time") >= utc_literal(NOW))
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in rows._jdf.queryExecution().toString()
+
+
+def test_sensor_pair_by_registry_kind(spark):
+    later = NOW + dt.timedelta(days=1)
+    mart = spark.createDataFrame(
+        [(1, NOW, "bad_licht_farbtemperatur", 200.0), (1, later, "Bad_Temperatur", 21.0), (1, NOW, "flur_temperatur", 20.0),
+         (1, later, "bad_feuchte", 60.0), (2, NOW, "keller_temperatur", 12.0), (2, NOW, "keller_luftfeuchtigkeit", 80.0), (3, NOW, "x", 1.0)],
+        "site_id long, bucket_15min timestamp, clean_sensor_name string, avg_value double")
+    sensors = spark.createDataFrame(
+        [(1, "bad_licht_farbtemperatur", "color_temp", "bad"), (1, "bad_temperatur", "temperature", "bad"),
+         (1, "flur_temperatur", "temperature", None), (1, "bad_feuchte", "humidity", "bad")],
+        "site_id long, clean_sensor_name string, kind string, room string")
+    assert sorted(tuple(r) for r in select_by_kind(mart, sensors).collect()) == [
+        (1, "bad", "Bad_Temperatur", "bad_feuchte"), (2, None, "keller_temperatur", "keller_luftfeuchtigkeit")]
