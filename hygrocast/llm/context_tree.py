@@ -98,7 +98,7 @@ def _bits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts of 0 and 1 at the 255 choices that tell 256 bytes apart, first choice first."""
     zeros, ones = [], []
     for level in range(8):
-        halves = counts.reshape(len(counts), 2 ** level, 2, -1).sum(3)
+        halves = counts.reshape(len(counts), 2 ** level, 2, -1).sum(3, dtype=np.float64)
         zeros.append(halves[:, :, 0])
         ones.append(halves[:, :, 1])
     return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
@@ -131,7 +131,7 @@ def build(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Model:
     """
     codes, counts = [c for c, _, _ in levels], []
     for contexts, at, n in levels:
-        table = np.zeros((len(contexts), 256))
+        table = np.zeros((len(contexts), 256), dtype=np.float32 if n.max(initial=0) < 2**24 else np.float64)
         table[at[0], at[1]] = n
         counts.append(table)
     parents = [np.zeros(1, dtype=int)] + [np.searchsorted(codes[d - 1], codes[d] & ((1 << (8 * (d - 1))) - 1)) for d in range(1, len(codes))]
@@ -153,8 +153,10 @@ def build(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Model:
             share[d] = np.exp(own - np.logaddexp(own, longer)).astype(np.float32)
             rest_kt[d] = ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
         below = weighted
+        if d + 1 < len(codes):
+            counts[d + 1] = None
     first = np.cumsum([0] + [len(c) for c in codes])
-    child = np.zeros((first[-1], 256), dtype=np.int32)
+    child = np.zeros((first[-1], 256), dtype=np.uint16 if first[-1] < 2**16 else np.int32)
     log10 = np.empty((first[-1], 256), dtype=np.float32)
     lead, known = np.ones((1, 255), dtype=np.float32), np.zeros((1, 255), dtype=np.float32)
     for d in range(len(codes)):

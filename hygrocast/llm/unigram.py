@@ -53,7 +53,7 @@ def score(docs: DataFrame, trained: F.Column, smoothing: float = 0.1) -> DataFra
     """Per document: ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` and ``base_score``.
 
     ``trained`` says which rows are training texts; null texts count as
-    empty.  ``base_score`` is the log10 probability.  The few most frequent
+    empty, and rows that repeat a ``doc_id`` as one document.  ``base_score`` is the log10 probability.  The few most frequent
     words are looked up within the tasks; each other word meets its documents
     in a shuffle, as their number grows with the corpus.
     """
@@ -80,22 +80,22 @@ def score(docs: DataFrame, trained: F.Column, smoothing: float = 0.1) -> DataFra
                 empty = pa.nulls(int(rare.sum()), pa.float64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.append(ids, ids[owner[rare]])), pa.array(np.append(train, train[owner[rare]])),
-                     pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(words[rare])]),
+                     pa.array(np.append(ids, words[rare])), pa.array(np.arange(n + len(empty)) < n),
                      pa.array(np.append(n_words + 1, times[rare]).astype(np.int64)),
                      pa.concat_arrays([pa.array(seen), pa.nulls(len(empty), pa.int64())]),
                      pa.concat_arrays([pa.array(total), empty])],
-                    names=["doc_id", "trained", "word", "times", "n_known", "total"])
+                    names=["doc_id", "trained", "word", "whole", "times", "n_known", "total"])
 
-    found = rows.mapInArrow(run, "doc_id bigint, trained boolean, word bigint, times bigint, n_known bigint, total double")
-    found = store(found, docs.sparkSession, "document_words")
-    by_word = Window.partitionBy("word")
+    found = rows.mapInArrow(run, "doc_id bigint, trained boolean, word bigint, whole boolean, times bigint, n_known bigint, total double")
+    by_word = Window.partitionBy("word", "whole")
     seen = F.sum(F.when(F.col("trained"), F.col("times")).otherwise(0)).over(by_word)
-    looked = found.filter("word is not null").select("doc_id", "times", seen.alias("seen"), (F.row_number().over(by_word.orderBy("doc_id")) == 1).alias("first"))
-    rarer = looked.groupBy("doc_id").agg(
-        F.sum(F.when(F.col("seen") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.col("seen") + smoothing)).alias("more"),
-        F.sum((F.col("first") & (F.col("seen") > 0)).cast("bigint")).alias("distinct_words"))
-    whole = store(found.filter("word is null").join(rarer, "doc_id", "left"), docs.sparkSession, "document_totals")
+    looked = found.select("*", seen.alias("seen"), (F.row_number().over(by_word.orderBy("doc_id")) == 1).alias("first"))
+    rare = ~F.col("whole")
+    whole = store(looked.groupBy("doc_id").agg(
+        F.max("trained").alias("trained"), F.sum(F.when(F.col("whole"), F.col("times"))).alias("times"),
+        F.sum(F.when(rare & (F.col("seen") > 0), F.col("times")).otherwise(F.coalesce("n_known", F.lit(0)))).alias("n_known"),
+        F.sum(F.when(rare, F.col("times") * F.log10(F.col("seen") + smoothing)).otherwise(F.col("total"))).alias("total"),
+        F.sum((rare & F.col("first") & (F.col("seen") > 0)).cast("bigint")).alias("distinct_words")), docs.sparkSession, "document_totals")
     # The end is a token of its own, with its share of the counts.
     tokens, texts, distinct_words = whole.agg(
         F.sum(F.when(F.col("trained"), F.col("times"))), F.count(F.when(F.col("trained"), 1)), F.sum("distinct_words")).first()
@@ -104,6 +104,6 @@ def score(docs: DataFrame, trained: F.Column, smoothing: float = 0.1) -> DataFra
     end, norm = math.log10(texts + smoothing), math.log10(tokens + smoothing * (distinct + 1))
     return whole.select(
         "doc_id", F.col("times").alias("n_tokens"),
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0)) + int(texts > 0)).alias("n_known"),
+        (F.col("n_known") + int(texts > 0)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("total") + F.coalesce("more", F.lit(0.0)) + end - F.col("times") * norm).alias("base_score"))
+        (F.col("total") + end - F.col("times") * norm).alias("base_score"))
