@@ -138,23 +138,28 @@ def build(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Model:
     # From the longest contexts to the shortest: how well a context alone explains its bits, against its longer ones.
     alone, share, rest_kt, below = [None] * len(codes), [None] * len(codes), [None] * len(codes), None
     for d in reversed(range(len(codes))):
-        zeros, ones = _bits(counts[d])
-        alone[d] = ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
-        own = _log_kt(zeros, ones)
-        if d + 1 == len(codes):
-            share[d], rest_kt[d], weighted = np.ones_like(alone[d]), alone[d], own
-        else:
-            rest, longer = counts[d].copy(), np.zeros_like(own)
+        n, last = len(codes[d]), d + 1 == len(codes)
+        alone[d], share[d], rest_kt[d] = (np.ones((n, 255), dtype=np.float32) for _ in range(3))
+        weighted = np.zeros((n, 255))
+        if not last:
+            rest = counts[d].copy()
             np.subtract.at(rest, parents[d + 1], counts[d + 1])
-            np.add.at(longer, parents[d + 1], below)
-            zeros, ones = _bits(np.maximum(rest, 0))
-            longer += _log_kt(zeros, ones)
-            weighted = np.logaddexp(own, longer) - math.log(2)
-            share[d] = np.exp(own - np.logaddexp(own, longer)).astype(np.float32)
-            rest_kt[d] = ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
+            np.add.at(weighted, parents[d + 1], below)
+            counts[d + 1] = below = None
+        for part in (slice(i, i + 1024) for i in range(0, n, 1024)):  # a few contexts at a time, for less memory
+            zeros, ones = _bits(counts[d][part])
+            alone[d][part] = (ones + 0.5) / (zeros + ones + 1)
+            own = _log_kt(zeros, ones)
+            if last:
+                rest_kt[d][part], weighted[part] = alone[d][part], own
+                continue
+            zeros, ones = _bits(np.maximum(rest[part], 0))
+            longer = weighted[part] + _log_kt(zeros, ones)
+            both = np.logaddexp(own, longer)
+            share[d][part] = np.exp(own - both)
+            rest_kt[d][part] = (ones + 0.5) / (zeros + ones + 1)
+            weighted[part] = both - math.log(2)
         below = weighted
-        if d + 1 < len(codes):
-            counts[d + 1] = None
     first = np.cumsum([0] + [len(c) for c in codes])
     child = np.zeros((first[-1], 256), dtype=np.uint16 if first[-1] < 2**16 else np.int32)
     log10 = np.empty((first[-1], 256), dtype=np.float32)
