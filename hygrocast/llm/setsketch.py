@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -157,8 +156,26 @@ def confirmed(ids: np.ndarray, side: np.ndarray, registers: np.ndarray, sets: li
         if len(alike):
             joined = np.unique(group[np.append(alike, i)])
             group[np.isin(group, joined)] = joined[0]
-    least = pd.Series(ids).groupby(group).transform("min")
-    return least.to_numpy()
+    least = ids.copy()
+    np.minimum.at(least, group, ids)
+    return least[group]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Rows sorted by ``key`` in tables that split no group, with the row where each group begins."""
+    waiting = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        more = pa.Table.from_batches([batch])
+        waiting = pa.concat_tables([waiting, more]) if waiting else more
+        columns = [waiting[c].to_numpy() for c in key]
+        starts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        if len(starts):
+            yield waiting.slice(0, starts[-1]), [0, *starts[:-1].tolist()]
+            waiting = waiting.slice(starts[-1])
+    if waiting:
+        yield waiting, [0]
 
 
 def links(sketched: DataFrame, docs: DataFrame, config: SetSketch) -> DataFrame:
@@ -183,19 +200,27 @@ def links(sketched: DataFrame, docs: DataFrame, config: SetSketch) -> DataFrame:
               .select("doc_id", "bucket", F.least("own", "with").alias("left"), F.greatest("own", "with").alias("right"),
                       F.when(F.col("blocks") == 1, 2).when(F.col("own") == F.col("with"), 2)
                       .when(F.col("own") < F.col("with"), 0).otherwise(1).alias("side")))
-    full = placed.join(distinct.join(sets, "doc_id"), "doc_id")
-
-    def look(rows: pd.DataFrame) -> pd.DataFrame:
-        registers = np.frombuffer(b"".join(rows["registers"]), dtype=np.uint16).reshape(len(rows), -1)
-        # The most typical rows come first: they join most others at once, which need no more looks among themselves.
-        order = np.lexsort((rows["doc_id"], -(registers == np.median(registers, axis=0).astype(np.uint16)).sum(1)))
-        rows, registers = rows.iloc[order], registers[order]
-        ids = rows["doc_id"].to_numpy()
-        least = confirmed(ids, rows["side"].to_numpy(), registers,
-                          [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]], config)
-        return pd.DataFrame({"doc_id": ids, "other": least})[ids != least]
-
-    return full.groupBy("bucket", "left", "right").applyInPandas(look, "doc_id bigint, other bigint").distinct()
+    place = ["bucket", "left", "right"]
+    full = placed.join(distinct.join(sets, "doc_id"), "doc_id").select(*place, "side", "doc_id", "registers", "shingles")
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in whole_groups(batches, place):
+            ids, side = rows["doc_id"].to_numpy(), rows["side"].to_numpy()
+            registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), dtype=np.uint16).reshape(len(ids), -1)
+            sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in rows["shingles"]]
+            least = np.empty_like(ids)
+            for a, b in zip(starts, [*starts[1:], len(ids)], strict=True):
+                order = np.arange(a, b)
+                if b - a > 2:
+                    # The most typical rows come first: they join most others at once, which need no more looks among themselves.
+                    typical = (registers[a:b] == np.median(registers[a:b], axis=0).astype(np.uint16)).sum(1)
+                    order = order[np.lexsort((ids[a:b], -typical))]
+                least[order] = confirmed(ids[order], side[order], registers[order], [sets[k] for k in order], config)
+            linked = ids != least
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(least[linked])], names=["doc_id", "other"])
+
+    dealt = full.repartition(*place).sortWithinPartitions(*place)
+    return dealt.mapInArrow(look, "doc_id bigint, other bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, config: SetSketch = SetSketch()) -> DataFrame:
