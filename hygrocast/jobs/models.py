@@ -73,6 +73,45 @@ def train_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, model_path string")
 
 
+def tune_temperature_model(spark: SparkSession, data_dir: str, settings=mx.HOUR_SETTINGS) -> DataFrame:
+    """Compare settings of the one-hour temperature model and test the best one.
+
+    ``settings`` lists (rounds, learning rate, least rows a leaf).  Each is
+    fitted on the earlier 80% of every site's training rows and judged by
+    its mean absolute error on the rest.  Only the best, fitted on all
+    training rows and saved, meets the test rows.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    label = "target_temp_1h"
+    split = _split(spark, data_dir)
+    train, test = (split.filter(F.col("split") == part).drop("split") for part in ("train", "test"))
+    inner = common.store(fx.chronological_split(train), spark, "validation_split")
+    fitting, valid = (inner.filter(F.col("split") == part) for part in ("train", "test"))
+    n_fit, n_valid = fitting.count(), valid.count()
+
+    def fitted(setting, rows: DataFrame):
+        rounds, rate, leaf = setting
+        return mx.fit(rows, label, params={**mx.HOUR_MODEL, "maxIter": rounds, "stepSize": rate, "minInstancesPerNode": leaf})
+
+    def error(model, rows: DataFrame) -> float | None:
+        return mx.score(model, rows).agg(F.avg(F.abs(F.col(label) - F.col("prediction")))).first()[0]
+
+    # The fits are independent distributed jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        errors = list(pool.map(lambda setting: error(fitted(setting, fitting), valid), settings))
+    best = min(range(len(settings)), key=lambda k: float("inf") if errors[k] is None else errors[k])
+    model = fitted(settings[best], train)
+    path = new_location(spark, "temperature_model")
+    model.write().save(path)
+    log.info("model of setting %s saved to %s", settings[best], path)
+    mae_test = error(model, test)
+    rows = [(int(rounds), float(rate), int(leaf), n_fit, n_valid, errors[k], k == best, mae_test if k == best else None)
+            for k, (rounds, rate, leaf) in enumerate(settings)]
+    return spark.createDataFrame(rows, "rounds int, learning_rate double, min_leaf_rows int, n_fit bigint, n_valid bigint, "
+                                       "mae_valid double, chosen boolean, mae_test double")
+
+
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error of naive forecasts: repeat the last value, predict the training mean."""
     return mx.naive_baselines(_split(spark, data_dir))

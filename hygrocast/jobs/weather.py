@@ -16,6 +16,7 @@ from hygrocast.operators import weather as wx
 from hygrocast.session import new_location
 from hygrocast.sinks.tables import overwrite_partitions
 from hygrocast.sources.tables import read_table
+from hygrocast.sources.weather_fetch import FetchFn, fetch_weather
 
 log = logging.getLogger(__name__)
 
@@ -82,13 +83,59 @@ def upsert_series(spark: SparkSession, path: str, incoming: DataFrame) -> None:
     incoming.write.parquet(stage)
     incoming = spark.read.parquet(stage)
     dates = incoming.select("date").distinct()
-    stored = spark.read.parquet(path).join(dates, "date", "left_semi")
+    stored = spark.read.schema(incoming.schema).parquet(path).join(dates, "date", "left_semi")
     merged = wx.merge_series(stored.drop("date"), incoming.drop("date"))
     stage2 = new_location(spark, "weather_stage")
     merged.withColumn("date", F.to_date("timestamp")).write.parquet(stage2)
     overwrite_partitions(spark.read.parquet(stage2), path, ["date"])
 
 
+def weather_refresh(spark: SparkSession, data_dir: str, fetch: FetchFn | None = None,
+                    cut: dt.datetime | None = None) -> DataFrame:
+    """Fetch the weather of every home's location and merge it into the stored series.
+
+    Responses fetched before ``cut`` (3 hours before the latest one) are
+    stored already.  ``fetch`` asks the weather service for one location
+    (see ``fetch_weather``); without it, each location's latest response
+    from ``cut`` on is the answer, as in a replay.  Every answer is stored,
+    but only those that fit their time grid are merged.
+
+    Returns per location its ``status`` (``merged``, ``invalid`` or
+    ``failed``), the answer's ``fetch_id``, and the number and latest
+    timestamp of its rows in the series.
+    """
+    place = ["latitude", "longitude"]
+    resp = responses(spark, data_dir)
+    if cut is None:
+        latest = resp.agg(F.max("fetched_at").cast("timestamp_ntz")).first()[0]
+        cut = latest - dt.timedelta(hours=3) if latest is not None else dt.datetime(1970, 1, 1)
+    locations = wx.weather_locations(read_table(spark, data_dir, "sites")).select(*place)
+    if fetch is None:
+        later = resp.filter(F.col("fetched_at") >= utc_literal(cut))
+        newest = later.groupBy(*place).agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
+        answers = later.join(newest.join(locations, place, "left_semi").select("fetch_id"), "fetch_id", "left_semi")
+    else:
+        answers = fetch_weather(locations, fetch)
+    answers = store(answers, spark, "weather_answers")
+
+    path = new_location(spark, "weather_store")
+    stored = wx.weather_series(resp.filter(F.col("fetched_at") < utc_literal(cut))).withColumn("date", F.to_date("timestamp"))
+    stored.write.partitionBy("date").parquet(path)
+    upsert_series(spark, path, wx.weather_series(answers))
+
+    series = spark.read.schema(stored.schema).parquet(path)
+    extent = series.groupBy(*place).agg(F.count("*").alias("n_rows"), F.max("timestamp").alias("last_timestamp"))
+    status = F.when(wx.is_valid_fetch(), "merged").otherwise("invalid").alias("status")
+    report = store(
+        locations.join(answers.select(*place, "fetch_id", status), place, "left").join(extent, place, "left").select(
+            *place, F.coalesce("status", F.lit("failed")).alias("status"), "fetch_id",
+            F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "last_timestamp"),
+        spark, "weather_refresh")
+    for row in report.filter("status != 'merged'").groupBy("status").count().collect():
+        log.warning("%s locations with %s weather, listed in %s", row["count"], row["status"], report.inputFiles()[0].rsplit("/", 1)[0])
+    return report
+
+
 def forecast_weather_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past weather forecast error against later observations, by lead hour."""
     return wx.forecast_weather_error(responses(spark, data_dir))

@@ -22,6 +22,8 @@ from hygrocast.session import ensure_checkpoint_dir
 # Settings of the one-hour model: 50 rounds, learning rate 0.05, at least
 # 5 rows per leaf, seed 42.  Depth 5 and 255 bins approximate 31-leaf trees.
 HOUR_MODEL = dict(maxIter=50, stepSize=0.05, minInstancesPerNode=5, seed=42, maxDepth=5, maxBins=255)
+# Rounds, learning rate and least rows a leaf to compare when tuning it; its own come first.
+HOUR_SETTINGS = ((50, 0.05, 5), (50, 0.1, 5), (50, 0.2, 5), (50, 0.1, 20))
 # Settings of the scheduled next-step model: 50 rounds with the library
 # defaults of the original job (learning rate 0.1, at least 20 rows per leaf).
 STEP_MODEL = dict(maxIter=50, stepSize=0.1, minInstancesPerNode=20, seed=42, maxDepth=5, maxBins=255)

@@ -9,12 +9,16 @@ be stored; every later step reads the stored rows.
 ``fetch(latitude, longitude, past_days, forecast_days)`` returns a dict
 with ``start_epoch``, ``end_epoch`` (epoch seconds, end exclusive) and
 the lists ``temperature_2m``, ``relative_humidity_2m``,
-``direct_radiation`` (one value per 15 minutes), or None on failure.
+``direct_radiation`` (one value per 15 minutes), or None on failure.  A
+fetch that fails or raises is tried again; a coordinate that keeps failing
+has no row and never stops the others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -23,6 +27,8 @@ from pyspark.sql import functions as F
 
 from hygrocast.sources.tables import WEATHER_RESPONSES
 
+log = logging.getLogger(__name__)
+
 FetchFn = Callable[[float, float, int, int], "dict | None"]
 
 # Range of each request: 90 past days and 2 forecast days, as the original job asked for.
@@ -31,22 +37,35 @@ DEFAULT_FORECAST_DAYS = 2
 
 
 def fetch_weather(locations: DataFrame, fetch: FetchFn, past_days: int = DEFAULT_PAST_DAYS,
-                  forecast_days: int = DEFAULT_FORECAST_DAYS, partitions: int | None = None) -> DataFrame:
+                  forecast_days: int = DEFAULT_FORECAST_DAYS, partitions: int | None = None,
+                  retries: int = 5, pause: float = 0.2) -> DataFrame:
     """One ``weather_responses`` row per coordinate of ``locations`` that could be fetched.
 
     ``fetch_id`` is derived from the coordinate and the fetch time, so it
-    is unique per request.
+    is unique per request.  A failing fetch is repeated up to ``retries``
+    times, after ``pause`` seconds and then twice as long each time.
     """
     coords = locations.select("latitude", "longitude").distinct()
     if partitions:
         coords = coords.repartition(partitions)
 
+    def ask(lat: float, lon: float) -> dict | None:
+        for k in range(retries + 1):
+            if k:
+                time.sleep(pause * 2 ** (k - 1))
+            try:
+                if got := fetch(lat, lon, past_days, forecast_days):
+                    return got
+            except Exception as error:
+                log.warning("weather fetch for %s, %s failed: %s", lat, lon, error)
+        return None
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for lat, lon in zip(batch["latitude"], batch["longitude"]):
+                got = ask(float(lat), float(lon))
                 fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                got = fetch(float(lat), float(lon), past_days, forecast_days)
                 if not got:
                     continue
                 rows.append({

@@ -74,3 +74,11 @@ def test_next_step_scores_value_or_lag(spark, scratch):
     assert first.predicted_temp == round(first.predicted_temp, 2)
     assert again.target_timestamp == first.target_timestamp
     assert spark.read.parquet(log_path).count() == 1
+
+
+def test_tuning_chooses_the_least_validation_error(spark, small_dir):
+    made = mj.tune_temperature_model(spark, small_dir, settings=[(2, 0.05, 5), (10, 0.2, 5)]).collect()
+    best = min(made, key=lambda r: r.mae_valid)
+    assert [r.chosen for r in made] == [r is best for r in made]
+    assert [r.mae_test is None for r in made] == [not r.chosen for r in made]
+    assert made[0].n_fit > made[0].n_valid > 0

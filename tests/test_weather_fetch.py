@@ -2,7 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from hygrocast.jobs import weather
 from hygrocast.operators import weather as wx
+from hygrocast.sources.tables import read_table
 from hygrocast.sources.weather_fetch import fetch_weather
 
 START = int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp())
@@ -25,3 +27,40 @@ def test_fetch_per_distinct_coordinate(spark):
     series = wx.weather_series(resp)
     assert series.count() == 8
     assert series.filter(F.col("latitude") == 51.0).agg(F.max("outdoor_temp")).first()[0] == 54.0
+
+
+def test_failing_fetch_is_repeated_and_stops_no_other(spark):
+    def flaky(lat, lon, past_days, forecast_days):
+        # Made up for the test: one coordinate answers at the third try, the other never.
+        flaky.tries = getattr(flaky, "tries", 0) + 1
+        if lat > 60 or flaky.tries < 3:
+            raise TimeoutError("no answer")
+        return fake_fetch(lat, lon, past_days, forecast_days)
+
+    places = spark.createDataFrame([(50.0, 6.0), (70.0, 6.0)], "latitude double, longitude double")
+    assert [r.latitude for r in fetch_weather(places, flaky, partitions=1, pause=0).collect()] == [50.0]
+
+
+def test_refresh_equals_the_series_over_stored_and_latest_responses(spark, mid_dir):
+    made = {(r.latitude, r.longitude): r for r in weather.weather_refresh(spark, mid_dir).collect()}
+    resp = read_table(spark, mid_dir, "weather_responses").select(
+        "latitude", "longitude", "fetched_at", "fetch_id", wx.is_valid_fetch().alias("valid")).collect()
+    cut = max(r.fetched_at for r in resp) - dt.timedelta(hours=3)
+    sites = read_table(spark, mid_dir, "sites").select("latitude", "longitude").distinct().collect()
+    assert set(made) == {tuple(s) for s in sites}
+    used = [r.fetch_id for r in resp if r.fetched_at < cut]
+    for place, row in made.items():
+        late = [r for r in resp if (r.latitude, r.longitude) == place and r.fetched_at >= cut]
+        last = max(late, key=lambda r: (r.fetched_at, r.fetch_id), default=None)
+        assert row.fetch_id == (last.fetch_id if last else None)
+        assert row.status == ("failed" if not last else "merged" if last.valid else "invalid")
+        used += [last.fetch_id] if last else []
+    series = wx.weather_series(read_table(spark, mid_dir, "weather_responses").filter(F.col("fetch_id").isin(used)))
+    rows = {(r.latitude, r.longitude): (r.n, r.last) for r in series.groupBy("latitude", "longitude").agg(
+        F.count("*").alias("n"), F.max("timestamp").alias("last")).collect()}
+    assert {p: (r.n_rows, r.last_timestamp) for p, r in made.items()} == {p: rows.get(p, (0, None)) for p in made}
+
+
+def test_refresh_asks_the_given_service(spark, small_dir):
+    made = weather.weather_refresh(spark, small_dir, fetch=fake_fetch, cut=dt.datetime(1970, 1, 1)).collect()
+    assert made and {(r.status, r.n_rows) for r in made} <= {("merged", 4), ("failed", 0)}
