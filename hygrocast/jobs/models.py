@@ -12,7 +12,7 @@ from hygrocast.functions.timecols import utc_literal
 from hygrocast.jobs import common
 from hygrocast.jobs.features import default_as_of, feature_frame
 from hygrocast.operators import series
-from hygrocast.operators.sensors import first_seen, pick_by_keyword
+from hygrocast.operators.sensors import first_seen, join_per_site, pick_by_keyword
 from hygrocast.plans import features as fx
 from hygrocast.plans import models as mx
 from hygrocast.session import new_location
@@ -174,12 +174,12 @@ def step_series(spark: SparkSession, data_dir: str, as_of=None, days: int = 30,
     chosen = pick_by_keyword(first_seen(recent), temp_key, "room_sensor").cache()
     if chosen.isEmpty():
         raise ValueError("no site has a temperature sensor")
-    r = recent.join(chosen, "site_id")
-    frame = (r.groupBy("site_id", "room_sensor", "bucket_15min")
+    latest = recent.groupBy("site_id").agg(F.max("bucket_15min").cast("timestamp_ntz").alias("latest_timestamp"))
+    r = join_per_site(recent, chosen.join(latest, "site_id"))
+    frame = (r.groupBy("site_id", "day", "room_sensor", "latest_timestamp", "bucket_15min")
              .agg(F.max(F.when(F.col("clean_sensor_name") == F.col("room_sensor"), F.col("avg_value"))).alias("temp"))
-             .select("site_id", "room_sensor", F.col("bucket_15min").cast("timestamp_ntz").alias("timestamp"), "temp"))
+             .select("site_id", "room_sensor", "latest_timestamp", F.col("bucket_15min").cast("timestamp_ntz").alias("timestamp"), "temp"))
     filled = series.forward_backward_fill(frame, ["site_id"], "timestamp", ["temp"])
-    filled = fx.add_latest(filled)
     prev = series.add_previous(filled, ["site_id"], "timestamp", ["temp"])
     return prev.withColumnRenamed("prev_temp", "temp_lag_1").dropna(subset=["temp", "temp_lag_1"])
 

@@ -88,16 +88,28 @@ def select_by_kind(mart: DataFrame, sensors: DataFrame) -> DataFrame:
     return pairs.groupBy("site_id").agg(first).select("site_id", "best.room", "best.temp_sensor", "best.hum_sensor")
 
 
+def join_per_site(mart: DataFrame, per_site: DataFrame) -> DataFrame:
+    """Join mart rows with one row per site, dealt by site and UTC day.
+
+    Joined on the site alone, a home's whole history could land in one
+    task.  The result keeps the ``day``: a grouping that names it needs no
+    further shuffle.
+    """
+    day = F.to_date("bucket_15min")
+    days = mart.select("site_id", day.alias("day")).distinct().join(per_site, "site_id")
+    return mart.withColumn("day", day).join(days, ["site_id", "day"])
+
+
 def indoor_pair(mart: DataFrame, selection: DataFrame) -> DataFrame:
     """Every bucket of each selected site, with the chosen pair as two columns.
 
     A bucket counts when any sensor of the site reported; the pair's
     columns are null where that sensor has no row.
     """
-    m = mart.join(selection, "site_id")
+    m = join_per_site(mart, selection)
     is_t = F.col(NAME) == F.col("temp_sensor")
     is_h = F.col(NAME) == F.col("hum_sensor")
-    agg = (m.groupBy("site_id", "bucket_15min")
+    agg = (m.groupBy("site_id", "day", "bucket_15min")
            .agg(F.max(F.when(is_t, F.col("avg_value"))).alias("indoor_temp"),
                 F.count(F.when(is_t, 1)).alias("_nt"),
                 F.max(F.when(is_h, F.col("avg_value"))).alias("indoor_hum"),

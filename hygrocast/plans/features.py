@@ -171,13 +171,6 @@ def window_of_days(mart: DataFrame, as_of, days: int) -> DataFrame:
     return mart.filter(F.col("bucket_15min") > lower)
 
 
-def add_latest(df: DataFrame, keys: Sequence[str] = ("site_id",), ts: str = "timestamp") -> DataFrame:
-    """Add the key's maximum timestamp as ``latest_timestamp``."""
-    latest = df.groupBy(*keys).agg(F.max(ts).alias("latest_timestamp"))
-    return df.join(latest, list(keys))
-
-
-
 def room_pairs(mart: DataFrame, sensors: DataFrame) -> DataFrame:
     """Rooms with exactly one temperature and one humidity sensor in the mart.
 

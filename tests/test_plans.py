@@ -1,6 +1,7 @@
 """Physical-plan checks: parallel windows, no Python in hot paths, pushed-down filters."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -8,6 +9,7 @@ from hygrocast.jobs import alerts as aj
 from hygrocast.jobs import features as fj
 from hygrocast.jobs import ingest as ij
 from hygrocast.jobs import mart_reports as mr
+from hygrocast.operators.sensors import indoor_pair
 from hygrocast.plans import features as fx
 from hygrocast.jobs import common
 
@@ -58,9 +60,20 @@ def test_no_cross_joins(spark, small_dir, name):
 
 def test_flagship_has_no_cross_join(spark, small_dir):
     mart = common.mart(spark, small_dir)
-    from hygrocast.operators.sensors import indoor_pair
     joined = fx.join_weather(indoor_pair(mart, common.selection(spark, small_dir)),
                              common.sites(spark, small_dir), common.outdoor_series(spark, small_dir))
     plan = _plan(fx.features_from_joined(joined))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_mart_rows_are_dealt_by_site_and_day(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(indoor_pair(common.mart(spark, small_dir), common.selection(spark, small_dir)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"SortMergeJoin \[site_id#\w+, day#\w+\]", plan)
+    # The grouping by bucket uses the join's shuffle.
+    assert not re.search(r"hashpartitioning\([^)]*bucket_15min", plan)
