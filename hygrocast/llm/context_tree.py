@@ -5,9 +5,14 @@ preceding bytes and every choice, the Krichevsky-Trofimov estimate predicts
 the next bit from the counts seen there, and the weighted mixture over all
 depths decides how far back it pays to look.
 
-Counts of byte runs come from the whole corpus and grow with it.  The model
-keeps the ``contexts`` most frequent ones and leaves what follows others to
-their shorter ones, so that its size is fixed whatever the corpus.
+Counts of byte runs come from the whole corpus and grow with it; no context
+is left out.  They are a stored table.  Contexts with the same last bytes form
+a part of the tree that is weighted on its own, and only the few shortest
+contexts are held in one place.  For scoring, documents are dealt into blocks,
+and each block is joined with the predictions of the byte runs that it has.
+
+A context that never met a choice has nothing to say on it, and its weight
+goes to the longest one that did.
 
 Texts are taken as lower-case words (A-Z only) joined by one space, with a
 line feed as their end.
@@ -21,18 +26,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hygrocast.jobs.common import store
 from hygrocast.llm.textbatch import Texts, find_words, runs
 
-#: Preceding bytes that a context may hold, and contexts of a model.
+#: Preceding bytes that a context may hold.
 DEPTH = 5
-CONTEXTS = 32_768
 
-#: Bytes of text whose runs are counted before they are sent on.
-COUNT_BYTES = 1 << 22
+#: Contexts with as many last bytes in common are weighted together; shorter ones are held in one place.
+SHARED = 3
+
+#: Byte runs weighted together, about.
+PART_RUNS = 100_000
+
+#: Bytes of text whose runs are counted before they are sent on, and of a block of documents, about.
+COUNT_BYTES, BLOCK_BYTES = 1 << 22, 1 << 24
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -68,16 +78,21 @@ def preceding(data: np.ndarray, offsets: np.ndarray, back: int) -> np.ndarray:
     return out
 
 
+def run_codes(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with the ``depth`` bytes before it as one number (lowest byte is the last), and where texts begin."""
+    data, offsets, _ = plain(texts)
+    code = data.astype(np.int64)
+    for back in range(1, depth + 1):
+        code |= preceding(data, offsets, back).astype(np.int64) << (8 * back)
+    return code, offsets
+
+
 def byte_runs(docs: DataFrame, depth: int) -> DataFrame:
-    """How often each byte follows each ``depth`` bytes: ``code`` (lowest byte is the last) and ``n``."""
+    """How often each byte follows each ``depth`` bytes: ``code`` and ``n``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in runs(batch["text"], COUNT_BYTES):
-                data, offsets, _ = plain(texts)
-                code = data.astype(np.int64)
-                for back in range(1, depth + 1):
-                    code |= preceding(data, offsets, back).astype(np.int64) << (8 * back)
-                codes, n = np.unique(code, return_counts=True)
+                codes, n = np.unique(run_codes(texts, depth)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["code", "n"])
 
     return docs.select("text").mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
@@ -94,121 +109,153 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - shift
 
 
-def _bits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of 0 and 1 at the 255 choices that tell 256 bytes apart, first choice first."""
-    zeros, ones = [], []
-    for level in range(8):
-        halves = counts.reshape(len(counts), 2 ** level, 2, -1).sum(3, dtype=np.float64)
-        zeros.append(halves[:, :, 0])
-        ones.append(halves[:, :, 1])
-    return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
+def choices(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight choices that make up each code's last byte, and the bits chosen.
+
+    A choice has the code's number with the bits chosen before, after a 1, as its last byte.
+    """
+    level, byte = np.arange(8), (codes & 255)[:, None]
+    return (codes & ~255)[:, None] | (1 << level) | (byte >> (8 - level)), (byte >> (7 - level)) & 1
+
+
+@dataclass
+class Level:
+    """Choices met after contexts of ``depth`` bytes, sorted: the chance of a 1, and the context's weight against longer ones."""
+
+    depth: int
+    keys: np.ndarray
+    one: np.ndarray
+    share: np.ndarray
+
+
+@dataclass
+class Sums:
+    """Choices with their counts of 0 and 1, and how well longer contexts explain them (None: there are no longer ones)."""
+
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    longer: np.ndarray | None = None
+
+
+def weigh(sums: Sums, depths: range) -> tuple[list[Level], Sums]:
+    """Levels of the contexts of ``depths``, longest first, and the sums for the next shorter ones."""
+    levels = []
+    for depth in depths:
+        sums = _shorter(sums, depth)
+        own = _log_kt(sums.zeros, sums.ones)
+        both = own if sums.longer is None else np.logaddexp(own, sums.longer)
+        levels.append(Level(depth, sums.keys, (sums.ones + 0.5) / (sums.zeros + sums.ones + 1), np.exp(own - both)))
+        sums.longer = own if sums.longer is None else both - math.log(2)
+    return levels, sums
+
+
+def _shorter(sums: Sums, depth: int) -> Sums:
+    """Sums over contexts that agree in their last ``depth`` bytes."""
+    keys, at = np.unique(sums.keys & ((1 << (8 * (depth + 1))) - 1), return_inverse=True)
+    return Sums(keys, *(None if v is None else np.bincount(at, v, len(keys)) for v in (sums.zeros, sums.ones, sums.longer)))
+
+
+def _counted(codes: np.ndarray, n: np.ndarray) -> Sums:
+    keys, bits = choices(codes)
+    n = np.repeat(n.astype(float), 8)
+    return Sums(keys.ravel(), n * (1 - bits.ravel()), n * bits.ravel())
+
+
+def predict(codes: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """Log10 probability of each code's last byte after the others; ``levels`` from the shortest contexts to the longest."""
+    keys, bits = choices(codes)
+    known, lead, one = np.zeros(keys.shape), np.ones(keys.shape), np.full(keys.shape, 0.5)
+    for level in levels:
+        if len(level.keys):
+            wanted = keys & ((1 << (8 * (level.depth + 1))) - 1)
+            at = np.minimum(np.searchsorted(level.keys, wanted), len(level.keys) - 1)
+            met = level.keys[at] == wanted
+            one = np.where(met, level.one[at], one)
+            share = np.where(met, level.share[at], 0)
+            known += lead * share * one
+            lead *= 1 - share
+    chance = np.clip(known + lead * one, 1e-7, 1 - 1e-7)
+    return np.log10(np.where(bits == 1, chance, 1 - chance)).sum(1)
 
 
 @dataclass
 class Model:
-    """``child[context, byte]`` is the context one byte longer (0: none); ``log10[context, byte]`` predicts."""
+    """Counts of all byte runs (``code``, ``n``), the number of parts to weigh them in, and the levels of the shortest contexts."""
 
     depth: int
-    child: np.ndarray
-    log10: np.ndarray
+    counts: DataFrame
+    parts: int
+    short: list[Level]
 
-    def score(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each text, and its number of bytes in plain form."""
-        data, offsets, _ = plain(texts)
-        node = np.zeros(len(data), dtype=np.int32)
-        live = np.ones(len(data), dtype=bool)
-        for back in range(1, self.depth + 1):
-            longer = self.child[node, preceding(data, offsets, back)]
-            live &= longer > 0
-            node = np.where(live, longer, node)
-        return np.add.reduceat(self.log10[node, data], offsets[:-1], dtype=np.float64), np.diff(offsets)
+    @property
+    def shared(self) -> int:
+        return min(SHARED, self.depth)
 
+    def part(self) -> Column:
+        """The part of the tree that a ``code`` belongs to."""
+        return _part(self.shared, self.parts)
 
-def build(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Model:
-    """A model from counts: for each depth, sorted contexts, and rows of (context's place, byte, count) as a matrix.
+    def predictions(self, codes: DataFrame) -> DataFrame:
+        """``code`` and ``log10`` of distinct codes, whether the corpus has them or not."""
+        short, depths = self.short, range(self.depth, self.shared - 1, -1)
 
-    ``levels[d]`` has the codes of the contexts of depth d, their rows' places and bytes, and the counts.
-    """
-    codes, counts = [c for c, _, _ in levels], []
-    for contexts, at, n in levels:
-        table = np.zeros((len(contexts), 256), dtype=np.float32 if n.max(initial=0) < 2**24 else np.float64)
-        table[at[0], at[1]] = n
-        counts.append(table)
-    parents = [np.zeros(1, dtype=int)] + [np.searchsorted(codes[d - 1], codes[d] & ((1 << (8 * (d - 1))) - 1)) for d in range(1, len(codes))]
-    # From the longest contexts to the shortest: how well a context alone explains its bits, against its longer ones.
-    alone, share, rest_kt, below = [None] * len(codes), [None] * len(codes), [None] * len(codes), None
-    for d in reversed(range(len(codes))):
-        n, last = len(codes[d]), d + 1 == len(codes)
-        alone[d], share[d], rest_kt[d] = (np.ones((n, 255), dtype=np.float32) for _ in range(3))
-        weighted = np.zeros((n, 255))
-        if not last:
-            rest = counts[d].copy()
-            np.subtract.at(rest, parents[d + 1], counts[d + 1])
-            np.add.at(weighted, parents[d + 1], below)
-            counts[d + 1] = below = None
-        for part in (slice(i, i + 1024) for i in range(0, n, 1024)):  # a few contexts at a time, for less memory
-            zeros, ones = _bits(counts[d][part])
-            alone[d][part] = (ones + 0.5) / (zeros + ones + 1)
-            own = _log_kt(zeros, ones)
-            if last:
-                rest_kt[d][part], weighted[part] = alone[d][part], own
-                continue
-            zeros, ones = _bits(np.maximum(rest[part], 0))
-            longer = weighted[part] + _log_kt(zeros, ones)
-            both = np.logaddexp(own, longer)
-            share[d][part] = np.exp(own - both)
-            rest_kt[d][part] = (ones + 0.5) / (zeros + ones + 1)
-            weighted[part] = both - math.log(2)
-        below = weighted
-    first = np.cumsum([0] + [len(c) for c in codes])
-    child = np.zeros((first[-1], 256), dtype=np.uint16 if first[-1] < 2**16 else np.int32)
-    log10 = np.empty((first[-1], 256), dtype=np.float32)
-    lead, known = np.ones((1, 255), dtype=np.float32), np.zeros((1, 255), dtype=np.float32)
-    for d in range(len(codes)):
-        if d:
-            lead, known = lead[parents[d]], known[parents[d]]
-            child[first[d - 1] + parents[d], codes[d] >> (8 * (d - 1))] = first[d] + np.arange(len(codes[d]))
-        one = np.clip(known + lead * (share[d] * alone[d] + (1 - share[d]) * rest_kt[d]), 1e-7, 1 - 1e-7)
-        total = np.zeros((len(codes[d]), 256), dtype=np.float32)
-        for level in range(8):
-            choice = one[:, 2 ** level - 1:2 ** (level + 1) - 1]
-            both = np.stack([np.log10(1 - choice), np.log10(choice)], axis=2).reshape(len(choice), -1)
-            total += np.repeat(both, 256 // both.shape[1], axis=1)
-        log10[first[d]:first[d + 1]] = total
-        known, lead = known + lead * share[d] * alone[d], lead * (1 - share[d])
-    return Model(len(codes) - 1, child, log10)
-
-
-def learn(docs: DataFrame, depth: int = DEPTH, contexts: int = CONTEXTS) -> Model:
+        def run(table: pa.Table) -> pa.Table:
+            code, n, wanted = (table[c].to_numpy() for c in ("code", "n", "wanted"))
+            levels, _ = weigh(_counted(code[n > 0], n[n > 0]), depths)
+            code = code[wanted > 0]
+            return pa.table({"code": code, "log10": predict(code, short + levels[::-1])})
+
+        both = self.counts.select("code", "n", F.lit(0).alias("wanted")).unionByName(codes.select("code", F.lit(0).cast("bigint").alias("n"), F.lit(1).alias("wanted")))
+        return both.groupBy(self.part().alias("part")).applyInArrow(run, "code bigint, log10 double")
+
+
+def _part(shared: int, parts: int) -> Column:
+    return F.pmod(F.xxhash64(F.expr(f"shiftright(code, 8) & {(1 << (8 * shared)) - 1}L")), F.lit(parts))
+
+
+def learn(docs: DataFrame, depth: int = DEPTH) -> Model:
     """A model of the ``text`` of all ``docs``."""
     counted = store(byte_runs(docs, depth), docs.sparkSession, "byte_runs")
-    levels = counted.select(F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("d"), "code", "n").select(
-        "d", F.expr("shiftright(code, 8) & (shiftleft(1L, 8 * d) - 1)").alias("context"), F.expr("code & 255").alias("byte"), "n")
-    levels = levels.groupBy("d", "context", "byte").agg(F.sum("n").alias("n"))
-    # A context is at least as frequent as any longer one, so none is kept without its shorter ones.
-    common = levels.groupBy("d", "context").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "d", "context").limit(contexts)
-    rows = levels.join(common.select("d", "context"), ["d", "context"]).toPandas()
-    tree = []
-    for d in range(depth + 1):
-        own = rows[rows["d"] == d]
-        contexts, at = np.unique(own["context"].to_numpy(dtype=np.int64), return_inverse=True)
-        if d == 0 and not len(contexts):
-            contexts = np.zeros(1, dtype=np.int64)
-        tree.append((contexts, (at, own["byte"].to_numpy(dtype=np.int64)), own["n"].to_numpy(dtype=float)))
-    return build([level for level in tree if len(level[0])])
+    shared, parts = min(SHARED, depth), -(-counted.count() // PART_RUNS) or 1
+
+    def run(table: pa.Table) -> pa.Table:
+        _, sums = weigh(_counted(table["code"].to_numpy(), table["n"].to_numpy()), range(depth, shared - 1, -1))
+        sums = _shorter(sums, shared - 1)
+        return pa.table({"key": sums.keys, "zeros": sums.zeros, "ones": sums.ones, "longer": sums.longer})
+
+    sums = counted.groupBy(_part(shared, parts).alias("part")).applyInArrow(run, "key bigint, zeros double, ones double, longer double")
+    rows = sums.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).toPandas()
+    levels, _ = weigh(Sums(*(rows[c].to_numpy() for c in ("key", "zeros", "ones", "longer"))), range(shared - 1, -1, -1))
+    return Model(depth, counted, parts, levels[::-1])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``log10_probability`` and ``n_bytes`` (plain form) of every document; null counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    spark, depth = docs.sparkSession, model.depth
     kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in runs(batch["text"]):
-                chance, size = shared.value.score(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(texts.first_row, len(texts)), pa.array(chance), pa.array(size, pa.int64())],
-                    names=["doc_id", "log10_probability", "n_bytes"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, log10_probability double, n_bytes bigint")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+    placed = docs.select(block, "doc_id", "text")
+
+    def needed(table: pa.Table) -> pa.Table:
+        codes = np.unique(np.concatenate([np.unique(run_codes(texts, depth)[0]) for texts in runs(table["text"])]))
+        return pa.table({"block": pa.repeat(table["block"][0], len(codes)), "code": codes})
+
+    def run(texts_of: pa.Table, known: pa.Table) -> pa.Table:
+        codes = known["code"].to_numpy()
+        order = np.argsort(codes)
+        codes, log10 = codes[order], known["log10"].to_numpy()[order]
+        chances, sizes = [], []
+        for texts in runs(texts_of["text"]):
+            code, offsets = run_codes(texts, depth)
+            chances.append(np.add.reduceat(log10[np.searchsorted(codes, code)], offsets[:-1]))
+            sizes.append(np.diff(offsets))
+        none = [np.zeros(0)]
+        return pa.table({"doc_id": texts_of["doc_id"], "log10_probability": np.concatenate(chances or none),
+                         "n_bytes": np.concatenate(sizes or none).astype(np.int64)})
+
+    wanted = store(placed.groupBy("block").applyInArrow(needed, "block bigint, code bigint"), spark, "runs_of_blocks")
+    known = wanted.join(store(model.predictions(wanted.select("code").distinct()), spark, "run_predictions"), "code")
+    return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        run, f"doc_id {kind}, log10_probability double, n_bytes bigint")
