@@ -132,7 +132,7 @@ class Network:
         losses = {s: np.logaddexp(0, -s * raw * (2 * y - 1)).mean() for s in np.geomspace(0.1, 10, 41)}
         self.scale = float(min(losses, key=losses.get))
         known = self.probabilities(x[y == 1])
-        self.threshold = max(0.5, float(np.quantile(known, 1 - RECALL))) if len(known) else 0.5
+        self.threshold = float(np.quantile(known, 1 - RECALL, method="lower")) if len(known) else 0.5
 
 
 def examples(column: pa.Array) -> list[tuple]:
