@@ -1,11 +1,14 @@
 """Secrets in texts: fixed patterns, and a small convolutional network for what they miss.
 
 The patterns find assigned passwords and tokens, access keys and long
-hexadecimal strings.  Every other run of token characters that holds a digit
-is a candidate.  A network over the candidate's characters and those before
-it, trained on findings of the patterns against other candidates of the same
-documents, tells which ones look like secrets.  Keywords are hidden from
-half of its examples, so that it also knows secrets that nothing announces.
+hexadecimal strings.  Other runs of token characters are candidates if they
+are long, mix upper and lower case, or follow a colon or an equals sign.  A
+network over the candidate's characters and those before it, trained on
+findings of the patterns against other candidates of the same documents,
+tells which ones look like secrets.  As the patterns know few kinds of
+secrets, made-up passwords and keys are shown too, in place of findings and
+of other candidates.  Keywords are hidden from half of the examples, so that the network
+also knows secrets that nothing announces.
 """
 
 from __future__ import annotations
@@ -31,10 +34,13 @@ _PATTERNS = {
     "hex": re.compile(r"[0-9a-f]{24,}"),
 }
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-_CANDIDATE = re.compile(r"[A-Za-z+/_=.-]*[0-9][A-Za-z0-9+/_=.-]*", re.ASCII)
+_CANDIDATE = re.compile(r"""(?<![A-Za-z0-9+/_=.-])(?:[A-Za-z0-9+/_=.-]{12,}|[A-Za-z0-9+/_=.-]*[a-z0-9][A-Z][A-Za-z0-9+/_=.-]*)
+    |(?<=[:=])\x20*["']?[A-Za-z0-9+/_.-][A-Za-z0-9+/_=.-]{5,}""", re.ASCII | re.VERBOSE)
+_DIGIT = re.compile("[0-9]")
+_NAME = re.compile(r"""\x20*["']?(?:[A-Za-z_.-]+=(?=[A-Za-z0-9+/_.-]{6}))?""", re.ASCII)
 
 #: Shortest candidate, and characters that the network sees before its start and from there on.
-SHORTEST, BEFORE, AFTER = 12, 24, 40
+SHORTEST, BEFORE, AFTER = 6, 24, 40
 
 #: Documents and candidates from which the network learns, at most.
 LEARN_DOCUMENTS, LEARN_CANDIDATES = 20_000, 4_000
@@ -64,13 +70,35 @@ def patterns(text: str) -> list[Span]:
 
 
 def candidates(text: str, found: list[Span]) -> list[tuple[int, int]]:
-    """Other runs of token characters with a digit."""
-    runs = [m.span() for m in _CANDIDATE.finditer(text) if m.end() - m.start() >= SHORTEST]
+    """Other runs of token characters that may be secrets, without a name and equals sign before them."""
+    runs = [(_NAME.match(text, m.start()).end(), m.end()) for m in _CANDIDATE.finditer(text)]
+    runs = [(a, b) for a, b in runs if b - a >= SHORTEST and text[a:b].strip("+/_=.-")]
     return [(a, b) for a, b in runs if all(b <= s or a >= e for _, s, e in found)]
 
 
-def window(text: str, start: int) -> str:
-    return text[max(0, start - BEFORE):start].rjust(BEFORE) + text[start:start + AFTER].ljust(AFTER)
+def window(text: str, start: int, end: int | None = None) -> str:
+    """What the network sees of a run: characters before it, and its own up to ``end``."""
+    stop = start + AFTER if end is None else min(end, start + AFTER)
+    return text[max(0, start - BEFORE):start].rjust(BEFORE) + text[start:stop].ljust(AFTER)
+
+
+def redrawn(windows: list[str], words: list[str], rng: np.random.Generator) -> list[str]:
+    """The windows with made-up secrets in place of what they show.
+
+    By turns these are keys of mixed-case letters, such keys with digits, and
+    passwords made of a word with a capital and digits for some letters.
+    """
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ" + 3 * "0123456789"))
+    out = []
+    for i, w in enumerate(windows):
+        if i % 3 < 2 or not words:
+            made = rng.choice(letters[:52] if i % 3 == 0 else letters, rng.integers(8, AFTER))
+        else:
+            made = np.array(list(words[rng.integers(len(words))].lower()[:rng.integers(SHORTEST, 15)].capitalize()))
+            places = rng.choice(np.arange(1, len(made)), min(len(made) - 1, int(rng.integers(2, 4))), replace=False)
+            made[places] = rng.choice(letters[52:], len(places))
+        out.append(w[:BEFORE] + "".join(made).ljust(AFTER))
+    return out
 
 
 def symbols(windows: list[str]) -> np.ndarray:
@@ -136,13 +164,14 @@ class Network:
 
 
 def examples(column: pa.Array) -> list[tuple]:
-    """Labelled windows of each text: findings of the patterns (1) and other candidates (0)."""
+    """Labelled windows of each text: findings of the patterns (1), other candidates with a digit (0) and without (-1)."""
     out = []
     for text in column.to_pylist():
         text = text or ""
         found = patterns(text)
-        values = {_value_start(text, s) for s in found}
-        out.append(([(window(text, a), 1) for a in sorted(values)] + [(window(text, a), 0) for a, _ in candidates(text, found)],))
+        values = {(_value_start(text, s), s[2]) for s in found}
+        others = [(window(text, a, b), 0 if _DIGIT.search(text, a, b) else -1) for a, b in candidates(text, found)]
+        out.append(([(window(text, a, b), 1) for a, b in sorted(values)] + others,))
     return out
 
 
@@ -158,11 +187,13 @@ def learn(docs: DataFrame, documents: int = LEARN_DOCUMENTS, most: int = LEARN_C
     rows = per_batch(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), "found array<struct<text: string, secret: int>>", examples)
     rows = rows.select(F.inline("found")).distinct()
     order = F.xxhash64("text")
-    both = [rows.filter(F.col("secret") == s).orderBy(order, "text").limit(most // 2).collect() for s in (1, 0)]
-    if not all(both):
+    known, digits, letters = ([r["text"] for r in rows.filter(F.col("secret") == s).orderBy(order, "text").limit(most // 2).collect()] for s in (1, 0, -1))
+    if not known or not digits + letters:
         return None
-    texts, y = [r["text"] for part in both for r in part], np.array([r["secret"] for part in both for r in part], dtype=float)
     rng = np.random.default_rng(3)
+    known += redrawn(known + letters + digits, [w[BEFORE:].strip() for w in letters], rng)  # secrets stand in any text
+    letters += [w[:BEFORE] + (w[BEFORE:].upper() if i % 2 else w[BEFORE:].capitalize()) for i, w in enumerate(letters)]  # capitals alone make no key
+    texts, y = known + digits + letters, np.repeat([1.0, 0.0], [len(known), len(digits) + len(letters)])
     x = symbols(texts)
     x[rng.random(len(x)) < 0.5, :BEFORE] = _SYMBOLS[ord(" ")]
     order = rng.permutation(len(x))
@@ -179,7 +210,7 @@ def spans_of(texts: list[str], network: Network | None) -> list[list[Span]]:
     if network is not None:
         others = [(i, a, b) for i, t in enumerate(texts) for a, b in candidates(t, found[i])]
         if others:
-            likely = network.probabilities(symbols([window(texts[i], a) for i, a, _ in others])) >= network.threshold
+            likely = network.probabilities(symbols([window(texts[i], a, b) for i, a, b in others])) >= network.threshold
             for (i, a, b), yes in zip(others, likely, strict=True):
                 if yes:
                     found[i].append(("model", a, b))
