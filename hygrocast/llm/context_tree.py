@@ -42,7 +42,7 @@ SHARED = 3
 PART_RUNS = 100_000
 
 #: Bytes of text whose runs are counted before they are sent on, and of a block of documents, about.
-COUNT_BYTES, BLOCK_BYTES = 1 << 22, 1 << 24
+COUNT_BYTES, BLOCK_BYTES = 1 << 22, 1 << 22
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
