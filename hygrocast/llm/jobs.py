@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrocast.jobs.common import store
-from hygrocast.llm import bpe, context_tree, imatch, language, neighbours, packing, repeats, secrets, setsketch, toxicity, unigram
+from hygrocast.llm import bpe, context_tree, digests, imatch, language, neighbours, packing, repeats, secrets, setsketch, toxicity, unigram
+from hygrocast.session import new_location
 from hygrocast.sources.tables import table_path
 
 #: File name of the word-end BPE vocabulary in the tokenizer folder.
@@ -23,6 +24,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def vocabulary(folder: str | None = None) -> str:
     """Path of the vocabulary file; the folder defaults to TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -108,8 +113,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
-    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
-    return neighbours.search(vectors, vectors.filter("vec_id % 50 = 0"), 5)
+    rows = vectors(spark, data_dir)
+    return neighbours.search(rows, rows.filter("vec_id % 50 = 0"), 5)
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +130,19 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness."""
     return imatch.compare_edited(documents(spark, data_dir))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Which document stands for each text, by a digest index that takes the table in two loads.
+
+    The earlier half of the ids comes first, so the smallest id of equal
+    texts stands for them.  With the ``index_path`` of an older index, its
+    documents come before all.
+    """
+    rows = store(digests.digests(documents(spark, data_dir)), spark, "text_digests")
+    index = digests.open_index(spark, index_path or new_location(spark, "digest_index"))
+    middle = rows.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    early = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
+    for load in (rows.filter(early), rows.filter(~early)):
+        digests.add(index, load)
+    return digests.members(rows, index)
