@@ -30,15 +30,20 @@ from hygrocast.llm.textbatch import mix, runs, shingle_sets
 
 @dataclass(frozen=True)
 class SetSketch:
-    """Parameters: bands times rows are the registers; ``base`` is their scale, ``top`` their limit."""
+    """Parameters: bands times rows are the registers; ``base`` is their scale, ``top`` their limit.
+
+    The finer the scale, the fewer unrelated documents share a band by chance.
+    ``mark_bits`` sets the size of a filter that every task holds (27: 16 MB).
+    """
 
     width: int = 5
     similarity: float = 0.75
     bands: int = 24
     rows: int = 3
-    base: float = 1.02
+    base: float = 1.001
     top: int = 2**16 - 2
     block: int = 1024
+    mark_bits: int = 27
 
     @property
     def registers(self) -> int:
@@ -52,8 +57,8 @@ def sketch(grams: np.ndarray, first: np.ndarray, config: SetSketch) -> np.ndarra
     for k, salt in enumerate(salts):
         least = np.minimum.reduceat(grams * salt, first).astype(np.float64)
         variate = -np.log1p(-(least + 1) / 2.0**64.001)
-        # The middle of the range stands for a variate of 1; a smaller variate gives a larger register.
-        out[:, k] = np.clip(np.floor(1 - np.log(variate) / np.log(config.base)) + 1024, 0, config.top)
+        # Variates lie between 2**-64 and 45; a smaller one gives a larger register, and none is below 0.
+        out[:, k] = np.clip(np.floor((np.log(45) - np.log(variate)) / np.log(config.base)), 0, config.top)
     return out
 
 
@@ -108,17 +113,41 @@ def sketches(docs: DataFrame, config: SetSketch) -> DataFrame:
     return rows.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, registers binary")
 
 
-def shingles(docs: DataFrame, config: SetSketch) -> DataFrame:
-    """Per document: ``doc_id`` and its sorted shingle hashes as bytes."""
+def _id_place(bits: int) -> F.Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(2**bits))
+
+
+def id_marks(ids: DataFrame, bits: int) -> np.ndarray:
+    """One bit for each of ``2**bits`` hashes of a ``doc_id``, set where ``ids`` has it."""
+    place = _id_place(bits)
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    words = ids.select(F.shiftright(place, 6).alias("word"), one.alias("one")).groupBy("word").agg(F.bit_or("one").alias("set"))
+    held = words.toArrow()
+    marks = np.zeros(max(1, 2**bits // 64), dtype=np.int64)
+    marks[held["word"].to_numpy()] = held["set"].to_numpy()
+    return marks
+
+
+def shingles(docs: DataFrame, members: DataFrame, config: SetSketch) -> DataFrame:
+    """``doc_id`` and sorted shingle hashes as bytes, of all ``members`` and perhaps of a few others.
+
+    Texts of others are left out where they are read, so that they need not
+    be shuffled to be told apart.  The more members, the more others pass.
+    """
+    marks = docs.sparkSession.sparkContext.broadcast(id_marks(members, config.mark_bits))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch["place"].to_numpy()
+            batch = batch.filter(pa.array((marks.value[place >> 6] >> (place & 63)) & 1 == 1))
             for texts in runs(batch["text"]):
                 grams, first = shingle_sets(texts, config.width)
                 sets = [grams[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(texts.first_row, len(texts)), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, shingles binary")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.withColumn("place", _id_place(config.mark_bits)).mapInArrow(run, "doc_id bigint, shingles binary")
 
 
 def confirmed(ids: np.ndarray, side: np.ndarray, registers: np.ndarray, sets: list[np.ndarray], config: SetSketch) -> np.ndarray:
@@ -195,7 +224,7 @@ def links(sketched: DataFrame, docs: DataFrame, config: SetSketch) -> DataFrame:
         banded.join(buckets.select("bucket", blocks.alias("blocks")), "bucket")
         .withColumn("own", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks")).cast("int")),
         docs.sparkSession, "bucket_members")
-    sets = shingles(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), config).dropDuplicates(["doc_id"])
+    sets = shingles(docs, members, config).dropDuplicates(["doc_id"])
     placed = (members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
               .select("doc_id", "bucket", F.least("own", "with").alias("left"), F.greatest("own", "with").alias("right"),
                       F.when(F.col("blocks") == 1, 2).when(F.col("own") == F.col("with"), 2)
