@@ -179,7 +179,7 @@ def load(path: str) -> WordBpe:
 
 
 def word_lists(texts: Texts, special: list[str]) -> tuple[Texts, dict[int, str]]:
-    """Each text as lower-case words with one space after each; apart, texts that hold special pieces.
+    """Each text as lower-case words with one space after each; apart, texts with special pieces or unassigned characters.
 
     Texts of ASCII and the Latin-1 letters are done together as bytes, the
     others one by one with Unicode's rules.
@@ -200,9 +200,14 @@ def word_lists(texts: Texts, special: list[str]) -> tuple[Texts, dict[int, str]]
     odd |= (data < 0x20) & (kind == _MARK)
     for m in _SUFFIX.finditer(low.tobytes()):
         odd[m.start()] = True
-    one_by_one = set((np.searchsorted(texts.offsets, np.flatnonzero(odd), side="right") - 1).tolist())
+    one_by_one = dict.fromkeys((np.searchsorted(texts.offsets, np.flatnonzero(odd), side="right") - 1).tolist())
     whole: dict[int, str] = {}
     raw = data.tobytes()
+    for row in one_by_one:
+        text = one_by_one[row] = raw[texts.offsets[row]:texts.offsets[row + 1]].decode()
+        # Python and the library may know different versions of Unicode; characters new to one of them are left to the library.
+        if any(unicodedata.category(c) == "Cn" for c in set(text)):
+            whole[row] = text
     for name in special:
         at = raw.find(name.encode())
         while at >= 0:
@@ -225,7 +230,7 @@ def word_lists(texts: Texts, special: list[str]) -> tuple[Texts, dict[int, str]]
             if row in whole:
                 part = b""
             elif row in one_by_one:
-                part = _words_of(raw[texts.offsets[row]:texts.offsets[row + 1]].decode()).encode()
+                part = _words_of(one_by_one[row]).encode()
             else:
                 part = out[offsets[row]:offsets[row + 1]].tobytes()
             parts.append(part)

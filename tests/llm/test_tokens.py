@@ -39,3 +39,13 @@ def test_plan_places_every_piece_once():
             placed[k] = placed.get(k, 0) + count
     assert placed == histogram
     assert plan.sequences() <= 1.03 * sum(k * n for k, n in histogram.items()) / 512 + 1
+
+
+def test_characters_of_newer_unicode(spark, vocabulary):
+    """Characters that Python does not know split words as the library has it."""
+    texts = [f"a{chr(c)}b {chr(c)}c9" for c in (0x0558, 0x208F, 0x1C8A, 0x2FE0, 0x1F8FF, 0x323B0)]
+    library = Tokenizer.from_file(vocabulary)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for by_word in (False, True):
+        made = {r.doc_id: r.ids for r in bpe.encoded(docs, vocabulary, by_word=by_word).collect()}
+        assert made == {i: library.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
