@@ -112,8 +112,13 @@ def repeated_spans(found: DataFrame, width: int) -> DataFrame:
 
     Columns: ``doc_id``, ``start``, ``words``, ``source_id``, ``source_start``.
     """
-    sources = found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "start")).alias("source"))
-    later = found.join(sources, ["a", "b"]).filter("doc_id > source.doc_id").select(
+    # Any number of documents may share an edge: its source is found, and told to them, in parts.
+    parts = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = found.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
+    sources = (found.groupBy("a", "b", "part").agg(F.min(F.struct("doc_id", "start")).alias("source"))
+               .groupBy("a", "b").agg(F.min("source").alias("source"), F.collect_list("part").alias("parts"))
+               .select("a", "b", "source", F.explode("parts").alias("part")))
+    later = found.join(sources, ["a", "b", "part"]).filter("doc_id > source.doc_id").select(
         "doc_id", "start", F.col("source.doc_id").alias("source_id"), F.col("source.start").alias("source_start"))
     path = Window.partitionBy("doc_id").orderBy("start")
     before = F.lag(F.struct("source_id", (F.col("source_start") + 1).alias("s"), (F.col("start") + 1).alias("p"))).over(path)
