@@ -36,9 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that an earlier document has."""
     cut = repeats.remove_repeats(docs, keep_text=True).filter("n_removed > 0").select(
-        F.col("doc_id").alias("cut_id"), "kept_text").dropDuplicates(["cut_id"])
-    joined = docs.join(cut, docs["doc_id"] == cut["cut_id"], "left")
-    return _with_text(joined, F.when(F.col("cut_id").isNotNull(), F.col("kept_text")).otherwise(F.col("text"))).select(docs.columns)
+        "doc_id", F.struct("kept_text").alias("cut")).dropDuplicates(["doc_id"])
+    # Whole rows travel as one column, so that no name of theirs can clash.
+    rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("given"))
+    joined = rows.join(cut, "doc_id", "left")
+    text = F.when(F.col("cut").isNotNull(), F.col("cut.kept_text")).otherwise(F.col("given.text"))
+    whole = joined.select(F.col("given").withField("text", text).alias("given")).select("given.*")
+    return _with_text(whole, F.col("text"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
