@@ -555,3 +555,20 @@ SELECT CAST(floor(epoch(f.ts - f.fetched) / 3600) AS INTEGER) AS lead_hours, cou
 FROM fc f JOIN observed o ON o.latitude = f.latitude AND o.longitude = f.longitude AND o.ts = f.ts
 WHERE f.ts > f.fetched AND f.outdoor_temp IS NOT NULL AND o.observed_temp IS NOT NULL
 GROUP BY 1"""
+
+SENSOR_OUTAGE_ALERTS_SQL = """
+with span as (select min(time) as t0, max(time) as t1 from sensor_data),
+watch as (
+    select sensors.*, greatest(t0, installed_at) as t_from, least(t1, coalesce(removed_at, t1)) as t_to
+    from sensors, span where kind in ('temperature', 'humidity')),
+marks as (
+    select sensor_id, t_from as t, 0 as mark from watch
+    union all select sensor_id, t_to, 2 from watch
+    union all select watch.sensor_id, time, 1 from watch
+    join sensor_data d on lower(trim(d.sensor_id)) = lower(trim(watch.sensor_id)) and time between t_from and t_to),
+steps as (
+    select sensor_id, t, lead(t) over w as next_t, lead(mark) over w as next_mark
+    from marks window w as (partition by sensor_id order by t, mark))
+select site_id, sensor_id, room, kind, t as silent_from, case when next_mark = 1 then next_t end as resumed_at
+from steps join watch using (sensor_id) where t_from <= t_to and next_t - t > interval 1 hour
+"""

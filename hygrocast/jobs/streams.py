@@ -9,12 +9,15 @@ a Kafka source and a long-running trigger.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hygrocast.session import new_location
 from hygrocast.sources.streams import reading_files, topic_files
 from hygrocast.sources.tables import read_table
 from hygrocast.streaming import jobs as sj
+from hygrocast.streaming import outages as so
 
 
 def _paths(spark: SparkSession, name: str, quarantine: bool = False) -> sj.StreamPaths:
@@ -65,7 +68,15 @@ def stream_mart_window(spark: SparkSession, data_dir: str, watermark: str = "30
     """Streaming 15-minute means with a watermark; windows still open at the end are closed."""
     paths = _paths(spark, "stream_mart_window")
     sensors = read_table(spark, data_dir, "sensors")
-    q = sj.start_mart_window(reading_files(spark, data_dir), sensors, paths, watermark, available_now=True)
-    emitted = spark.read.parquet(paths.output)
+    q = sj.start_mart_window(reading_files(spark, data_dir), paths, watermark, available_now=True)
+    emitted = sj.closed_windows(spark, sensors, paths)
     rest = sj.close_open_windows(read_table(spark, data_dir, "sensor_data"), sensors, sj.final_watermark(q))
     return emitted.select(*rest.columns).unionByName(rest)
+
+
+def sensor_outage_alerts(spark: SparkSession, data_dir: str, limit: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Silences longer than ``limit`` of every registered temperature and humidity sensor."""
+    paths = _paths(spark, "sensor_outage_alerts")
+    sensors = read_table(spark, data_dir, "sensors")
+    so.start_outage_alerts(reading_files(spark, data_dir), sensors, paths, limit, available_now=True)
+    return so.outages(spark, sensors, paths, limit)
