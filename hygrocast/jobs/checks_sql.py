@@ -572,3 +572,30 @@ steps as (
 select site_id, sensor_id, room, kind, t as silent_from, case when next_mark = 1 then next_t end as resumed_at
 from steps join watch using (sensor_id) where t_from <= t_to and next_t - t > interval 1 hour
 """
+
+VENTILATION_EFFECT_SQL = "WITH " + _STAGED + """,
+entry AS (SELECT lower(trim(sensor_id)) AS k, min(sensor_id) AS sensor_id, arg_min(site_id, sensor_id) AS site_id,
+               arg_min(struct_pack(room := room), sensor_id).room AS room, arg_min(kind, sensor_id) AS kind FROM sensors GROUP BY 1),
+air AS (
+  SELECT entry.site_id, entry.room, entry.kind, time, avg(DISTINCT value) AS v
+  FROM staged JOIN entry ON entry.k = lower(trim(staged.sensor_id))
+  WHERE (entry.kind = 'temperature' AND value BETWEEN -40 AND 60) OR (entry.kind = 'humidity' AND value BETWEEN 0 AND 100) GROUP BY ALL),
+told AS (
+  SELECT DISTINCT entry.site_id, entry.room, entry.sensor_id, time,
+         CASE WHEN lower(trim(metric)) = 'on' OR (json_valid(metric) AND json_extract_string(metric, '$.contact') = 'false') THEN true
+              WHEN lower(trim(metric)) = 'off' OR (json_valid(metric) AND json_extract_string(metric, '$.contact') = 'true') THEN false END AS is_open
+  FROM sensor_data d JOIN entry ON entry.k = lower(trim(d.sensor_id)) WHERE entry.kind = 'contact' AND entry.room IS NOT NULL),
+followed AS (SELECT *, coalesce(lag(is_open) OVER (PARTITION BY sensor_id ORDER BY time, is_open), false) AS was FROM told WHERE is_open IS NOT NULL),
+turns AS (SELECT *, lead(time) OVER (PARTITION BY sensor_id ORDER BY time, is_open) AS closed_at FROM followed WHERE is_open != was),
+opened AS (SELECT site_id, room, sensor_id, time AS opened_at, closed_at FROM turns WHERE is_open AND closed_at IS NOT NULL),
+known AS (
+  SELECT o.*, t0.v AS t0, h0.v AS h0, t1.v AS t1, h1.v AS h1 FROM opened o
+  ASOF LEFT JOIN (SELECT * FROM air WHERE kind = 'temperature') t0 ON t0.site_id = o.site_id AND t0.room = o.room AND o.opened_at >= t0.time
+  ASOF LEFT JOIN (SELECT * FROM air WHERE kind = 'humidity') h0 ON h0.site_id = o.site_id AND h0.room = o.room AND o.opened_at >= h0.time
+  ASOF LEFT JOIN (SELECT * FROM air WHERE kind = 'temperature') t1 ON t1.site_id = o.site_id AND t1.room = o.room AND o.closed_at >= t1.time
+  ASOF LEFT JOIN (SELECT * FROM air WHERE kind = 'humidity') h1 ON h1.site_id = o.site_id AND h1.room = o.room AND o.closed_at >= h1.time)
+SELECT site_id, room, sensor_id, opened_at, closed_at,
+       216.7 * (6.112 * exp(17.67 * t0 / (243.5 + t0)) * h0 / 100) / (273.15 + t0) AS ah_before,
+       216.7 * (6.112 * exp(17.67 * t1 / (243.5 + t1)) * h1 / 100) / (273.15 + t1) AS ah_after,
+       ah_after - ah_before AS ah_change
+FROM known"""

@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrocast.functions.timecols import utc_literal
 from hygrocast.jobs import common
+from hygrocast.jobs import models as mj
+from hygrocast.jobs.features import default_as_of
 from hygrocast.operators import forecasts as fc
+from hygrocast.plans.models import regression_metrics
+from hygrocast.plans.runs import KNOWN, STEP, daily_runs, forecasts, within
 from hygrocast.session import new_location
-from hygrocast.sinks.tables import append_new
+from hygrocast.sinks.batches import KeyedLog
 from hygrocast.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_log")
@@ -41,14 +49,46 @@ def forecast_append_idempotent(spark: SparkSession, data_dir: str, cut: dt.datet
     key not yet stored, the latest candidate is appended.  The append runs
     twice to show that a retried write adds nothing.
     """
-    log = forecast_log(spark, data_dir)
+    logged = forecast_log(spark, data_dir)
     if cut is None:
-        lo, hi = log.agg(F.min("created_at"), F.max("created_at")).first()
+        lo, hi = logged.agg(F.min("created_at"), F.max("created_at")).first()
         cut = lo + (hi - lo) / 2 if lo is not None else dt.datetime(1970, 1, 1)
-    path = new_location(spark, "forecast_log")
-    log.filter(F.col("created_at") < utc_literal(cut).cast("timestamp_ntz")).write.parquet(path)
-    offered = log.filter(F.col("created_at") >= (utc_literal(cut).cast("timestamp_ntz") - F.expr("INTERVAL 1 DAY")))
-    candidates = fc.latest_per_key(offered).select(*log.columns)
+    stored = logged.filter(F.col("created_at") < utc_literal(cut).cast("timestamp_ntz"))
+    table = mj.forecast_log(new_location(spark, "forecast_log"))
+    table.start(stored)
+    offered = logged.filter(F.col("created_at") >= (utc_literal(cut).cast("timestamp_ntz") - F.expr("INTERVAL 1 DAY")))
+    candidates = fc.latest_per_key(offered).select(*logged.columns)
     for _ in range(2):
-        append_new(spark, candidates, path, list(fc.KEY))
-    return spark.read.parquet(path).select(*log.columns)
+        table.append(candidates)
+    return table.read(spark).select(*logged.columns)
+
+
+#: Columns of the log of forecasts of both sensors.
+BOTH_COLUMNS = mj.FORECAST_COLUMNS + ", hum_sensor string"
+
+
+def forecast_humidity_log(spark: SparkSession, data_dir: str, runs: Sequence[dt.datetime] | None = None, log_path: str | None = None) -> DataFrame:
+    """The twice-daily forecast with humidity beside temperature, and what was later measured.
+
+    ``runs`` are UTC times, by default every 06:00 and 18:00 in Berlin in
+    the 7 days before the mart ends.  The log at ``log_path`` keeps one row
+    for each site and run, so a rerun adds nothing.  Humidity accuracy per
+    site is stored as a table of its own.
+    """
+    mart = common.mart(spark, data_dir)
+    runs = list(daily_runs(default_as_of(mart)) if runs is None else runs)
+    if mart.isEmpty():
+        raise ValueError("the climate mart is empty")
+    if not runs:
+        raise ValueError("no run times")
+    made = common.store(forecasts(mart, runs), spark, "both_forecasts")
+    KeyedLog(log_path or new_location(spark, "forecast_log"), BOTH_COLUMNS, ("site_id", "created_at"), "target_timestamp").append(made)
+    measured = mart.filter(within(min(runs) - KNOWN, max(runs) + 2 * STEP)).select(
+        "site_id", F.col("clean_sensor_name").alias("hum_sensor"), F.col("bucket_15min").cast("timestamp_ntz").alias("target_timestamp"),
+        F.col("avg_value").alias("actual_hum"))
+    out = common.store(made.join(measured, ["site_id", "hum_sensor", "target_timestamp"], "left").select(
+        "site_id", "created_at", "target_timestamp", "room_sensor", "hum_sensor", "predicted_temp", "predicted_hum", "actual_hum"), spark, "humidity_forecasts")
+    pairs = out.dropna(subset=["predicted_hum", "actual_hum"]).withColumnsRenamed({"actual_hum": "label", "predicted_hum": "prediction"})
+    accuracy = common.store(regression_metrics(pairs), spark, "humidity_accuracy")
+    log.info("humidity forecasts: %s", accuracy.filter("site_id is null").first())
+    return out

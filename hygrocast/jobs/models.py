@@ -16,11 +16,17 @@ from hygrocast.operators.sensors import first_seen, join_per_site, pick_by_keywo
 from hygrocast.plans import features as fx
 from hygrocast.plans import models as mx
 from hygrocast.session import new_location
-from hygrocast.sinks.tables import append_new
+from hygrocast.sinks.batches import KeyedLog
 
 log = logging.getLogger(__name__)
 
-FORECAST_KEY = ["site_id", "room_sensor", "target_timestamp"]
+FORECAST_COLUMNS = ("site_id bigint, created_at timestamp_ntz, target_timestamp timestamp_ntz, room_sensor string, "
+                    "predicted_temp double, predicted_hum double")
+
+
+def forecast_log(path: str) -> KeyedLog:
+    """The log of next-step forecasts: one for each site, sensor and target time."""
+    return KeyedLog(path, FORECAST_COLUMNS, ("site_id", "room_sensor", "target_timestamp"), "target_timestamp")
 
 
 def _split(spark: SparkSession, data_dir: str, gap: int = 0) -> DataFrame:
@@ -228,13 +234,14 @@ def forecast_job(spark: SparkSession, data_dir: str, as_of=None, created_at=None
                  log_path: str | None = None) -> DataFrame:
     """Twice-daily job: fit the lag model on 30 days and append one forecast per site.
 
-    The log is appended with ``append_new`` on (site, sensor, target), so a
-    retried run adds nothing.  Returns this run's forecast rows.
+    The log at ``log_path`` (see ``forecast_log``) keeps one forecast for
+    each site, sensor and target, so a retried run adds nothing.  Returns
+    this run's forecast rows.
     """
     rows = forecast_rows(spark, data_dir, as_of, created_at, score_on)
     path = log_path or new_location(spark, "forecast_log")
     stored = common.store(rows, spark, "forecast_run")
-    append_new(spark, stored, path, FORECAST_KEY)
+    forecast_log(path).append(stored)
     return stored
 
 

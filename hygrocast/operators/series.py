@@ -40,12 +40,13 @@ def _seg_window(keys: Sequence[str], ts: str) -> Window:
 
 def fill_and_position(df: DataFrame, keys: Sequence[str], ts: str,
                       fill_cols: Sequence[str] = (), position: bool = False,
-                      segment_seconds: int = DAY_SECONDS) -> DataFrame:
+                      segment_seconds: int = DAY_SECONDS, backward: bool = True) -> DataFrame:
     """Forward- then backward-fill ``fill_cols`` per series; optionally add positions.
 
     A null cell takes the nearest earlier non-null value of its column in
     the same series (no age limit); cells before the first value take the
-    first value.  Columns that are entirely null in a series stay null.
+    first value, unless ``backward`` is off.  Columns that are entirely null
+    in a series stay null.
     With ``position=True`` the output also holds ``_pos`` (0-based row
     number in timestamp order within ``keys``) and ``_n`` (series length).
     ``ts`` must be unique within ``keys``.
@@ -79,7 +80,7 @@ def fill_and_position(df: DataFrame, keys: Sequence[str], ts: str,
     out = {}
     for c in fill_cols:
         out[c] = F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(running),
-                            F.col(f"_carry_{c}"), F.col(f"_head_{c}"))
+                            F.col(f"_carry_{c}"), *([F.col(f"_head_{c}")] if backward else []))
     if position:
         out[POS] = (F.col("_off") + F.row_number().over(w) - 1).cast("long")
     d = d.withColumns(out) if out else d
@@ -95,6 +96,17 @@ def forward_backward_fill(df: DataFrame, keys: Sequence[str], ts: str,
     return fill_and_position(df, keys, ts, cols, False, segment_seconds)
 
 
+def last_known(asked: DataFrame, facts: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str]) -> DataFrame:
+    """The last value of each of ``cols`` at or before every time asked for (an as-of join).
+
+    ``asked`` and ``facts`` have ``keys`` and ``ts``, each combination once.
+    A time before the first value gives null.
+    """
+    both = facts.withColumn("_asked", F.lit(False)).unionByName(asked.select(*keys, ts, F.lit(True).alias("_asked")), allowMissingColumns=True)
+    moments = both.groupBy(*keys, ts).agg(F.max("_asked").alias("_asked"), *[F.max(c).alias(c) for c in cols])
+    return fill_and_position(moments, keys, ts, cols, backward=False).filter("_asked").drop("_asked")
+
+
 def with_position(df: DataFrame, keys: Sequence[str], ts: str,
                   segment_seconds: int = DAY_SECONDS) -> DataFrame:
     """Add ``_pos`` and ``_n`` (see ``fill_and_position``)."""

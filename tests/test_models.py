@@ -73,7 +73,7 @@ def test_next_step_scores_value_or_lag(spark, scratch):
     assert first.room_sensor == "wohnzimmer_temperatur" and first.predicted_hum is None
     assert first.predicted_temp == round(first.predicted_temp, 2)
     assert again.target_timestamp == first.target_timestamp
-    assert spark.read.parquet(log_path).count() == 1
+    assert mj.forecast_log(log_path).read(spark).count() == 1
 
 
 def test_tuning_chooses_the_least_validation_error(spark, small_dir):
