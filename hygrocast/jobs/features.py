@@ -88,7 +88,8 @@ def feature_frame(spark: SparkSession, data_dir: str, store: bool = True) -> Dat
         stored = common.store(fx.features_from_joined(joined), spark, "feature_matrix")
     finally:
         joined.unpersist()
-    fx.log_observed(sink)
+    # Both counts come from the tables' footers.
+    fx.log_observed(sink, mart=mart.count(), features=stored.count())
     return stored
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from hygrocast.jobs import common
 from hygrocast.operators import reports
 from hygrocast.operators import weather as wx
 from hygrocast.session import new_location
+from hygrocast.sinks.batches import BatchTable, latest
 from hygrocast.sinks.tables import overwrite_partitions
 from hygrocast.sources.tables import read_table
-from hygrocast.sources.weather_fetch import FetchFn, fetch_weather
+from hygrocast.sources.weather_fetch import FetchFn, answers_of_runs, fetch_weather
 
 log = logging.getLogger(__name__)
 
@@ -136,6 +138,43 @@ def weather_refresh(spark: SparkSession, data_dir: str, fetch: FetchFn | None =
     return report
 
 
+def _replayed(place: dict, at: dt.datetime) -> int | None:
+    """The id of the location's latest stored response by then."""
+    known = [(r["fetched_at"], r["fetch_id"]) for r in (place["stored"] if place["stored"] is not None else [])
+             if r["fetched_at"] <= int((at - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))]
+    return max(known)[1] if known else None
+
+
+def weather_answer_reuse(spark: SparkSession, data_dir: str, runs: Sequence[dt.datetime] | None = None, answers_path: str | None = None,
+                         ask: Callable[[dict, dt.datetime], int | None] | None = None) -> DataFrame:
+    """Supply repeated runs with outdoor weather, asking about a location at most once an hour.
+
+    ``runs`` are UTC times, by default every 15 minutes in the 6 hours up to
+    the latest response.  ``ask`` (see ``answers_of_runs``) asks the weather
+    service; without it the stored responses answer, as in a replay.
+    Answers are remembered at ``answers_path`` for later calls.
+    """
+    place = ["latitude", "longitude"]
+    resp = responses(spark, data_dir)
+    if runs is None:
+        latest_at = resp.agg(F.max("fetched_at").cast("timestamp_ntz")).first()[0]
+        runs = [latest_at - k * dt.timedelta(minutes=15) for k in range(25)] if latest_at is not None else []
+    table = BatchTable(answers_path or new_location(spark, "weather_answers"),
+                       "latitude double, longitude double, received_at timestamp, fetch_id bigint, batch_id bigint", latest(*place))
+    locations = wx.weather_locations(read_table(spark, data_dir, "sites")).select(*place)
+    locations = locations.join(table.merge(table.read(spark)).drop("batch_id"), place, "left")
+    retries = 5
+    if ask is None:
+        # A replay that has no answer now has none a moment later.
+        ask, retries = _replayed, 0
+        stored = resp.groupBy(*place).agg(F.collect_list(F.struct(F.unix_micros("fetched_at").alias("fetched_at"), "fetch_id")).alias("stored"))
+        locations = locations.join(stored, place, "left")
+    out = store(answers_of_runs(locations, runs, ask, retries=retries), spark, "weather_sources")
+    asked = out.filter("source = 'asked'").groupBy(*place).agg(F.max("run_time").alias("received_at"), F.max_by("fetch_id", "run_time").alias("fetch_id"))
+    table.write(asked, table.last(spark) + 1)
+    return out
+
+
 def forecast_weather_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past weather forecast error against later observations, by lead hour."""
     return wx.forecast_weather_error(responses(spark, data_dir))

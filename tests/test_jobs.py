@@ -3,11 +3,15 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from hygrocast.functions.events import sensor_key
+from hygrocast.jobs import features as fj
 from hygrocast.jobs import forecasts as fcj
 from hygrocast.jobs import ingest as ij
-from hygrocast.jobs import features as fj
+from hygrocast.jobs import models as mj
+from hygrocast.jobs import weather as wj
 from hygrocast.operators import sensors
 from hygrocast.plans import features as fx
 from hygrocast.sources.tables import read_table
@@ -121,3 +125,54 @@ def test_pivot_with_named_columns(spark):
     got = {(r.site_id, r.timestamp): (r.b, r.a) for r in wide.collect()}
     assert got == {(1, T.replace(tzinfo=None)): (2.0, 1.0), (2, T.replace(tzinfo=None)): (None, 3.0),
                    (1, (T + dt.timedelta(minutes=15)).replace(tzinfo=None)): (None, None)}
+
+
+def test_feature_frame_logs_every_stage(spark, small_dir, caplog):
+    with caplog.at_level("INFO", logger="hygrocast.plans.features"):
+        rows = fj.feature_frame(spark, small_dir).count()
+    told = next(r.args for r in caplog.records if r.msg.startswith("stage row counts"))
+    expected = {}
+    for r in fj.stage_row_counts(spark, small_dir).collect():
+        expected[r.stage] = expected.get(r.stage, 0) + r.rows
+    assert told["features"] == rows == expected["features"]
+    assert told["mart"] == expected["mart"] and told["joined"] == expected["joined"] and told["wide"] > 0
+
+
+def test_models_beat_the_mean_and_are_saved(spark, mid_dir):
+    """The jobs of the one-hour models, on held-out rows."""
+    base = {r.site_id: r.mae_mean for r in mj.persistence_baseline(spark, mid_dir).collect()}
+    made = {r.site_id: r for r in mj.train_and_evaluate(spark, mid_dir).collect()}
+    assert made.keys() == base.keys() and made[None].mae < base[None] and 0 < made[None].r2 <= 1
+    humidity = {r.site_id: r for r in mj.train_humidity_model(spark, mid_dir).collect()}
+    assert humidity.keys() == made.keys() and humidity[None].r2 > 0
+    importances = mj.train_temperature_model(spark, mid_dir).collect()
+    assert [r.feature for r in importances] == list(fx.FEATURE_COLS) and abs(sum(r.importance for r in importances) - 1) < 1e-6
+    model = PipelineModel.load(importances[0].model_path)
+    assert model.transform(fj.feature_frame(spark, mid_dir).dropna(subset=list(fx.FEATURE_COLS))).filter("isnan(prediction)").count() == 0
+
+
+def test_lag_model_and_its_recursive_hour(spark, mid_dir):
+    trained = {r.site_id: r for r in mj.train_lag_model(spark, mid_dir).collect()}
+    assert trained[None].n_train == sum(r.n_train for k, r in trained.items() if k is not None) and trained[None].r2 > 0.5
+    steps = {(r.site_id, r.step): r for r in mj.recursive_hour_forecast(spark, mid_dir).collect()}
+    first = {r.site_id: r for r in mj.predict_next_step(spark, mid_dir).collect()}
+    assert {s for s, _ in steps} == set(first) and len(steps) == 4 * len(first)
+    for site, r in first.items():
+        assert abs(steps[site, 1].predicted_temp - r.prediction) < 1e-6
+        assert [steps[site, k].target_timestamp - r.latest_timestamp for k in (1, 2, 3, 4)] == [dt.timedelta(minutes=15 * k) for k in (1, 2, 3, 4)]
+
+
+def test_later_fetches_merge_into_the_stored_series(spark, mid_dir):
+    whole, merged = wj.weather_series(spark, mid_dir), wj.weather_upsert(spark, mid_dir)
+    assert merged.count() == whole.count() > 0
+    assert merged.select(whole.columns).exceptAll(whole).count() == 0
+
+
+def test_busy_and_active_sensors_against_exact_counts(spark, mid_dir):
+    readings, topic = ij.readings(spark, mid_dir), ij.topic(spark, mid_dir)
+    exact = {r.day: r.n for r in readings.groupBy(F.to_date("time").alias("day")).agg(F.countDistinct(sensor_key("sensor_id")).alias("n")).collect()}
+    made = {r.day: r.approx_sensors for r in ij.approx_active_sensors(spark, mid_dir).collect()}
+    assert made.keys() == exact.keys() and all(abs(made[d] - n) <= max(2, 0.05 * n) for d, n in exact.items())
+    counts = topic.filter("kafka_key is not null").groupBy(F.to_date("kafka_timestamp").alias("day"), "kafka_key").count().toPandas()
+    busy = counts[counts["count"] >= 0.04 * counts.groupby("day")["count"].transform("sum")]
+    assert len(busy) and sorted(map(tuple, ij.approx_heavy_sensors(spark, mid_dir).collect())) == sorted(busy.itertuples(index=False, name=None))
