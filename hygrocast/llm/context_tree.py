@@ -8,8 +8,9 @@ depths decides how far back it pays to look.
 Counts of byte runs come from the whole corpus and grow with it; no context
 is left out.  They are a stored table.  Contexts with the same last bytes form
 a part of the tree that is weighted on its own, and only the few shortest
-contexts are held in one place.  For scoring, documents are dealt into blocks,
-and each block is joined with the predictions of the byte runs that it has.
+contexts are held in one place.  For scoring, every task holds the predictions
+of the most frequent byte runs; the rarer ones of each document are joined with
+theirs.
 
 A context that never met a choice has nothing to say on it, and its weight
 goes to the longest one that did.
@@ -41,8 +42,11 @@ SHARED = 3
 #: Byte runs weighted together, about.
 PART_RUNS = 100_000
 
-#: Bytes of text whose runs are counted before they are sent on, and of a block of documents, about.
-COUNT_BYTES, BLOCK_BYTES = 1 << 22, 1 << 22
+#: Bytes of text whose runs are counted before they are sent on, about.
+COUNT_BYTES = 1 << 22
+
+#: Predictions held by every task, at most: 16 bytes each.
+HELD_RUNS = 1_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -225,37 +229,59 @@ def learn(docs: DataFrame, depth: int = DEPTH) -> Model:
         return pa.table({"key": sums.keys, "zeros": sums.zeros, "ones": sums.ones, "longer": sums.longer})
 
     sums = counted.groupBy(_part(shared, parts).alias("part")).applyInArrow(run, "key bigint, zeros double, ones double, longer double")
-    rows = sums.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).toPandas()
+    rows = sums.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).toArrow()
     levels, _ = weigh(Sums(*(rows[c].to_numpy() for c in ("key", "zeros", "ones", "longer"))), range(shared - 1, -1, -1))
     return Model(depth, counted, parts, levels[::-1])
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The ``code`` of the most frequent byte runs: as many classes of like counts as have at most ``most`` in all."""
+    kind = F.floor(F.log2("n") * 8)
+    least, held = float("inf"), 0
+    for row in sorted(counts.groupBy(kind.alias("kind")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            break
+        least = row["kind"]
+    return counts.filter(kind >= least).select("code")
+
+
+def places(codes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``wanted`` is among sorted ``codes``, and whether it is there."""
+    if not len(codes):
+        return np.zeros(len(wanted), dtype=int), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
+    return at, codes[at] == wanted
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``log10_probability`` and ``n_bytes`` (plain form) of every document; null counts as empty."""
+    """``doc_id``, ``log10_probability`` and ``n_bytes`` (plain form) of every document; null counts as empty.
+
+    Rows that repeat a ``doc_id`` are each scored.
+    """
     spark, depth = docs.sparkSession, model.depth
     kind = docs.schema["doc_id"].dataType.simpleString()
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
-    placed = docs.select(block, "doc_id", "text")
-
-    def needed(table: pa.Table) -> pa.Table:
-        codes = np.unique(np.concatenate([np.unique(run_codes(texts, depth)[0]) for texts in runs(table["text"])]))
-        return pa.table({"block": pa.repeat(table["block"][0], len(codes)), "code": codes})
-
-    def run(texts_of: pa.Table, known: pa.Table) -> pa.Table:
-        codes = known["code"].to_numpy()
-        order = np.argsort(codes)
-        codes, log10 = codes[order], known["log10"].to_numpy()[order]
-        chances, sizes = [], []
-        for texts in runs(texts_of["text"]):
-            code, offsets = run_codes(texts, depth)
-            chances.append(np.add.reduceat(log10[np.searchsorted(codes, code)], offsets[:-1]))
-            sizes.append(np.diff(offsets))
-        none = [np.zeros(0)]
-        return pa.table({"doc_id": texts_of["doc_id"], "log10_probability": np.concatenate(chances or none),
-                         "n_bytes": np.concatenate(sizes or none).astype(np.int64)})
-
-    wanted = store(placed.groupBy("block").applyInArrow(needed, "block bigint, code bigint"), spark, "runs_of_blocks")
-    known = wanted.join(store(model.predictions(wanted.select("code").distinct()), spark, "run_predictions"), "code")
-    return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        run, f"doc_id {kind}, log10_probability double, n_bytes bigint")
+    held = model.predictions(most_frequent(model.counts, HELD_RUNS)).toArrow().sort_by("code")
+    shared = spark.sparkContext.broadcast((held["code"].to_numpy(), held["log10"].to_numpy()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, log10_of = shared.value
+        for batch in batches:
+            for texts in runs(batch["text"]):
+                code, offsets = run_codes(texts, depth)
+                distinct, which = np.unique(code, return_inverse=True)
+                at, met = places(frequent, distinct)
+                chance = np.where(met, log10_of[at] if len(log10_of) else 0, 0)[which]
+                rare = np.flatnonzero(~met[which])
+                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, offsets), pa.int32()), pa.array(code[rare]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(texts.first_row, len(texts)), pa.array(np.add.reduceat(chance, offsets[:-1])), pa.array(np.diff(offsets)), lists],
+                    names=["doc_id", "log10", "n_bytes", "rare"])
+
+    scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, log10 double, n_bytes bigint, rare array<bigint>")
+    scored = store(scored.withColumn("row", F.monotonically_increasing_id()), spark, "scores_of_frequent_runs")
+    rare = scored.select("row", F.explode("rare").alias("code"))
+    known = store(model.predictions(rare.select("code").distinct()), spark, "run_predictions").withColumnRenamed("log10", "of_rare")
+    rest = rare.join(known, "code").groupBy("row").agg(F.sum("of_rare").alias("of_rare"))
+    return scored.join(rest, "row", "left").select(
+        "doc_id", (F.col("log10") + F.coalesce("of_rare", F.lit(0.0))).alias("log10_probability"), "n_bytes")
