@@ -135,6 +135,8 @@ def prove(leaves: DataFrame, group: str, order: str, leaf: str = "leaf") -> Data
     Rows that repeat each other are leaves of their own, and an empty table
     has no proofs.
     """
+    # Sorting reads its input twice, so rows are not hashed within it.
+    leaves = store(leaves, leaves.sparkSession, "leaves")
     branch = F.coalesce(F.concat(F.lit("."), F.col(group).cast("string")), F.lit(""))
     given = F.struct(*[F.col(f"`{c}`") for c in leaves.columns]).alias("given")
     rows = numbered(leaves.select(branch.alias("branch"), F.col(order).alias("place"), F.col(leaf).alias("hash"), given), ["place", "hash"])
