@@ -40,7 +40,8 @@ def least_runs(hashes: np.ndarray, words: Words, width: int) -> tuple[np.ndarray
     span, reach = width - short + 1, 1
     while reach < span:  # low[p] covers the runs that begin at p to p + reach - 1
         step = min(reach, span - reach)
-        low[:len(low) - step] = np.minimum(low[:len(low) - step], low[step:])
+        covered = max(0, len(low) - step)
+        low[:covered] = np.minimum(low[:covered], low[step:])
         reach += step
     left = np.repeat(words.first[1:], words.counts()) - np.arange(len(hashes))
     edges = np.flatnonzero(left >= width)
