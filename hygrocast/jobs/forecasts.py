@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hygrocast.functions.psychro import absolute_humidity
 from hygrocast.functions.timecols import utc_literal
 from hygrocast.jobs import common
 from hygrocast.jobs import models as mj
 from hygrocast.jobs.features import default_as_of
 from hygrocast.operators import forecasts as fc
+from hygrocast.operators.weather import site_weather
+from hygrocast.plans import outlook
+from hygrocast.plans.features import room_indoor
 from hygrocast.plans.models import regression_metrics
 from hygrocast.plans.runs import KNOWN, STEP, daily_runs, forecasts, within
 from hygrocast.session import new_location
@@ -92,3 +96,23 @@ def forecast_humidity_log(spark: SparkSession, data_dir: str, runs: Sequence[dt.
     accuracy = common.store(regression_metrics(pairs), spark, "humidity_accuracy")
     log.info("humidity forecasts: %s", accuracy.filter("site_id is null").first())
     return out
+
+
+def room_outlook(spark: SparkSession, data_dir: str, origin: dt.datetime | None = None) -> DataFrame:
+    """Every room's temperature and humidity for the 48 hours after ``origin``, beside what was later measured.
+
+    ``origin`` is a UTC time, by default 48 hours before the mart's last bucket.
+    """
+    mart = common.mart(spark, data_dir)
+    if origin is None:
+        latest = mart.agg(F.max("bucket_15min")).first()[0]
+        if latest is None:
+            raise ValueError("the climate mart is empty")
+        origin = latest - dt.timedelta(hours=48)
+    weather = site_weather(common.sites(spark, data_dir), common.outdoor_series(spark, data_dir))
+    made = common.store(outlook.hourly(mart, read_table(spark, data_dir, "sensors"), weather, origin), spark, "room_outlook")
+    later = mart.filter(F.col("bucket_15min") > utc_literal(origin))
+    measured = room_indoor(later, made.select("site_id", "room", "temp_sensor", "hum_sensor").distinct()).select(
+        "site_id", "room", F.col("timestamp").alias("forecast_for"), F.col("indoor_temp").alias("actual_temp"),
+        absolute_humidity("indoor_temp", "indoor_hum").alias("actual_hum"))
+    return made.drop("temp_sensor", "hum_sensor").join(measured, ["site_id", "room", "forecast_for"], "left")
