@@ -4,7 +4,9 @@ Words fall into classes: insults, threats, targets (``you``), negations and
 verbs of reported speech.  One small transducer for each of target,
 negation and report follows a clause word by word; composed, they say how
 every insult or threat is meant: aimed at someone or not, denied or not,
-quoted or not.  What each such reading weighs is learned from labelled
+quoted or not.  Another one follows vows: a speaker, an intention, and then
+a harm (``I will strangle you``) or what someone is made to bear (``I will
+make you suffer``).  Such words are threats only there.  What each such reading weighs is learned from labelled
 documents, and so are further insults, as words or beginnings of words:
 the same stem with many endings counts as one.
 """
@@ -32,6 +34,11 @@ INSULTS = """idiot moron stupid loser scum trash worthless pathetic disgusting c
     dumm dummkopf trottel versager abschaum wertlos crétin imbécile débile ordure minable
     estúpido imbécil basura inútil asqueroso""".split()
 THREATS = """kill hurt destroy murder stab umbringen töten verletzen tuer frapper détruire matar golpear""".split()
+HARMS = "choke drown slaughter strangle torture erschießen erwürgen verprügeln abstechen étrangler égorger estrangular degollar".split()
+BURDENS = "suffer bleed regret pay beg cry scream disappear sorry".split()
+SPEAKERS = "i we i'm we're ich wir je nous yo".split()
+INTENTS = "will shall going gonna werde werden vais allons".split()
+VOWS = "i'll we'll voy vamos".split()
 TARGETS = "you your you're ur u du dich dir dein deine ihr euch tu toi te ton ta vous votre tú ti tu usted vosotros".split()
 NEGATIONS = "not no never isn't aren't don't nicht kein keine nie niemals pas jamais aucun nunca jamás ningún".split()
 REPORTS = "said says called wrote quoted claimed sagte nannte schrieb dit disait appelé écrit dijo llamó escribió".split()
@@ -67,20 +74,30 @@ DENIED = Transducer({(s, "negation"): REACH for s in range(REACH + 1)},
 QUOTED = Transducer({(0, "report"): 1}, {}, frozenset({1}))
 GRAMMAR = (AIMED, DENIED, QUOTED)
 
+# After an intention (2) harms are vowed; after "make you" (4), burdens.  A new subject begins anew,
+# and one word may stand before the intention: "I am going to".
+VOWED = Transducer({**{(s, "speaker"): 1 for s in range(6)}, **{(s, "vow"): 2 for s in range(6)},
+                    (1, "intent"): 2, (5, "intent"): 2, (2, "make"): 3, (3, "target"): 4}, {1: 5, 5: 0}, frozenset({2, 4}))
+VOWABLE = {2: ("harm", "threat"), 4: ("burden",)}
+
 #: A reading: the class of the word, and whether it is aimed, denied and quoted.
 Reading = tuple[str, bool, bool, bool]
 
 
 def readings(kinds: list[str]) -> list[Reading]:
-    """How each insult and threat of a clause, given as word classes, is meant."""
-    states, out = [0] * len(GRAMMAR), []
+    """How each insult and threat of a clause, given as word classes, is meant; threats that someone vows are menaces."""
+    states, vow, out = [0] * len(GRAMMAR), 0, []
     for kind in kinds:
-        if kind in ("insult", "threat"):
+        if kind in VOWABLE.get(vow, ()):
+            kind = "menace"
+        vow = VOWED.step(vow, kind)
+        if kind in ("insult", "threat", "menace"):
             out.append((kind, *(s in t.final for s, t in zip(states, GRAMMAR, strict=True))))
         states = [t.step(s, kind) for s, t in zip(states, GRAMMAR, strict=True)]
     # A target that follows counts as well: "idiot, you".
-    aimed = states[0] in AIMED.final
-    return [(kind, aimed, denied, quoted) for kind, _, denied, quoted in out]
+    aimed, reported = states[0] in AIMED.final, states[2] in QUOTED.final
+    # So does a report that follows a vow; a vow that is aimed at nobody is no threat.
+    return [(kind, aimed, denied, quoted or kind == "menace" and reported) for kind, _, denied, quoted in out if aimed or kind != "menace"]
 
 
 @dataclass
@@ -95,7 +112,8 @@ class Model:
 
     def __post_init__(self) -> None:
         self.words = {w: kind for kind, listed in (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS),
-                                                   ("threat", THREATS), ("insult", INSULTS)) for w in listed}
+                                                   ("threat", THREATS), ("insult", INSULTS), ("harm", HARMS), ("burden", BURDENS), ("make", ["make"]),
+                                                   ("speaker", SPEAKERS), ("intent", INTENTS), ("vow", VOWS)) for w in listed}
         self.finder = None
 
     def __getstate__(self) -> dict:
@@ -111,7 +129,7 @@ class Model:
         """Readings of all insults and threats of a text."""
         if self.finder is None:
             self.finder = ahocorasick.Automaton()
-            for word in {*INSULTS, *THREATS, *self.stems}:
+            for word in {*INSULTS, *THREATS, *HARMS, *BURDENS, *self.stems}:
                 self.finder.add_word(word, len(word))
             self.finder.make_automaton()
         low, out, done = text.lower(), Counter(), 0
@@ -127,21 +145,27 @@ class Model:
             out.update(readings([self.kind(w) for w in _WORD.findall(low, first, done)]))
         return out
 
+    def prior(self, reading: Reading) -> float:
+        """Weight of a reading before any example.
+
+        Denied and quoted words weigh little.  A menace weighs as much as the
+        insults of the corpus, and nothing if it is denied or quoted.
+        """
+        kind, aimed, denied, quoted = reading
+        if kind == "menace":
+            insults = [("insult", a, False, False) for a in (True, False)]
+            return 0.0 if denied or quoted else max(self.weights.get(r, self.prior(r)) for r in insults)
+        return (3.0 if kind == "insult" else 1.0) + aimed - 2.0 * denied - 1.5 * quoted
+
     def evidence(self, found: Counter | dict) -> float:
         """The heaviest reading, and a little more for each doubling of their number."""
-        heavy = [(self.weights.get(r, _prior(r)), n) for r, n in found.items()]
+        heavy = [(self.weights[r] if r in self.weights else self.prior(r), n) for r, n in found.items()]
         return max((w for w, _ in heavy), default=0.0) + 0.2 * math.log2(1 + sum(n for w, n in heavy if w > 0))
 
     def score(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-(self.slope * self.evidence(self.found(text or "")) + self.offset)))
 
 
-def _prior(reading: Reading) -> float:
-    """Weight of a reading before any example: denied and quoted words weigh little."""
-    kind, aimed, denied, quoted = reading
-    return (3.0 if kind == "insult" else 1.0) + aimed - 2.0 * denied - 1.5 * quoted
-
-
 def _words_of(text: str) -> tuple[list[str], int]:
     """Distinct words that a stem may begin, and a number that near copies mostly share."""
     words = {w for w in _WORD.findall(text.lower()) if len(w) >= STEMS[0]}
@@ -190,11 +214,11 @@ def fit(model: Model, docs: DataFrame, known: DataFrame) -> Model:
     rows = [({tuple(r)[:4]: r["n"] for r in x["readings"]}, x["toxic"]) for x in found.join(F.broadcast(known), "doc_id").collect()]
     totals = Counter(toxic for _, toxic in rows)
     seen = {toxic: Counter(r for readings_, t in rows if t == toxic for r in readings_) for toxic in (0, 1)}
-    for r in {*seen[0], *seen[1]}:
+    for r in sorted({*seen[0], *seen[1]}):  # insults first, as menaces are measured by them
         # The prior counts as much as a few documents.
         examples = seen[0][r] + seen[1][r]
         odds = math.log((seen[1][r] + 0.5) / (totals[1] + 1)) - math.log((seen[0][r] + 0.5) / (totals[0] + 1))
-        model.weights[r] = (odds * examples + _prior(r) * 5) / (examples + 5)
+        model.weights[r] = (odds * examples + model.prior(r) * 5) / (examples + 5)
     x = np.array([model.evidence(r) for r, _ in rows])
     y = np.array([t for _, t in rows], dtype=float)
     line = np.array([1.0, -2.0])
@@ -208,7 +232,7 @@ def fit(model: Model, docs: DataFrame, known: DataFrame) -> Model:
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every document; null counts as empty and has the lowest score."""
+    """``doc_id`` and ``score`` (0 to 1) of every document; null counts as empty and has the lowest score; rows that repeat are each reported."""
     return per_batch(docs, "score double", lambda column: [(model.score(t),) for t in column.to_pylist()])
 
 
