@@ -14,10 +14,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hygrocast.llm.rows import sampled
 from hygrocast.llm.textbatch import Texts, runs
 
 #: Language codes by family; a code that is not listed is a family of its own.
@@ -146,17 +145,16 @@ def features(docs: DataFrame) -> DataFrame:
 def learn(docs: DataFrame, most: int = LEARN_DOCUMENTS) -> Model:
     """A model from the ``text`` and ``lang`` of at most ``most`` documents of each language.
 
-    Rows without a language or text teach nothing; without any row left, every text is ``und``.
+    Rows without a language, or with less than three bytes of text, teach nothing; without any row left, every text is ``und``.
     """
-    known = docs.filter("lang is not null and text is not null")
-    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
-    if not languages:
+    known = docs.filter("lang is not null and text is not null").select("doc_id", "lang")
+    # One pass draws the documents of all languages; each task keeps only its first ones.
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most)
+    rows = features(docs.filter("lang is not null").join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi")).collect()
+    if not rows:
         return Model([UNKNOWN], [UNKNOWN], [], np.zeros((BUCKETS, 1), dtype=np.float32), np.zeros(1))
-    chosen = None
-    for language in languages:
-        part = sampled(known.filter(F.col("lang") == language).select("doc_id"), most)
-        chosen = part if chosen is None else chosen.union(part)
-    rows = features(known.join(F.broadcast(chosen), "doc_id", "left_semi")).collect()
+    languages = sorted({r["lang"] for r in rows})
     x = np.frombuffer(b"".join(bytes(r["shares"]) for r in rows), dtype=np.float16).reshape(-1, BUCKETS).astype(np.float32)
     scale = np.float32(1 / np.sqrt((x * x).sum(1).mean()))
     x = x * scale
@@ -173,7 +171,7 @@ def learn(docs: DataFrame, most: int = LEARN_DOCUMENTS) -> Model:
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every document; null and letterless texts are ``und`` with 0."""
+    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every document; null and letterless texts are ``und`` with 0; rows that repeat are each reported."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
