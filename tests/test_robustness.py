@@ -68,10 +68,31 @@ def test_sensor_names_with_dots_and_other_case(spark):
     rows = [(1, NOW, "keller_temperatur", 1.0), (2, NOW, "Keller_Temperatur", 2.0), (2, NOW + dt.timedelta(minutes=15), "bad.feuchte", 3.0)]
     mart = spark.createDataFrame(rows, "site_id long, bucket_15min timestamp, clean_sensor_name string, avg_value double")
     filled = features.filled_sensors(pivot_sensors(mart))
-    assert filled.columns == ["site_id", "timestamp", "Keller_Temperatur", "bad.feuchte", "keller_temperatur"]
+    assert filled.columns == ["site_id", "timestamp", "Keller_Temperatur_2", "bad.feuchte", "keller_temperatur"]
     assert sorted(tuple(r)[:1] + tuple(r)[2:] for r in filled.collect()) == [(1, None, None, 1.0), (2, 2.0, 3.0, None), (2, 2.0, 3.0, None)]
 
 
+def _mixed_case_mart(spark, folder):
+    """A stored mart whose homes spell one sensor name in different ways."""
+    later = NOW + dt.timedelta(minutes=15)
+    rows = [(1, NOW, "bad_temperatur", 1.0), (1, later, "timestamp", 4.0), (2, NOW, "Bad_Temperatur", 2.0), (3, NOW, "BAD_TEMPERATUR", 3.0),
+            (3, later, "bad_temperatur_2", 5.0)]
+    spark.createDataFrame(rows, "site_id long, bucket_15min timestamp, clean_sensor_name string, avg_value double").write.parquet(f"{folder}/climate_mart.parquet")
+    return folder
+
+
+def _stored(df, folder):
+    df.write.parquet(f"{folder}/result")
+    return {(r.site_id, r.timestamp.minute): {k: v for k, v in r.asDict().items() if v is not None and k not in ("site_id", "timestamp")}
+            for r in df.sparkSession.read.parquet(f"{folder}/result").collect()}
+
+
+def test_wide_mart_with_names_in_other_case_can_be_stored(spark, scratch):
+    assert _stored(features.pivot_mart(spark, _mixed_case_mart(spark, scratch)), scratch) == {
+        (1, 0): {"bad_temperatur": 1.0}, (1, 15): {"timestamp_2": 4.0}, (2, 0): {"Bad_Temperatur_3": 2.0},
+        (3, 0): {"BAD_TEMPERATUR_4": 3.0}, (3, 15): {"bad_temperatur_2": 5.0}}
+
+
 def test_latest_row_is_the_last_bucket_with_weather(spark, small_dir):
     last = {r.site_id: r.t for r in features.joined_weather(spark, small_dir).groupBy("site_id").agg(F.max("timestamp").alias("t")).collect()}
     assert {r.site_id: r.timestamp for r in features.latest_feature_row(spark, small_dir).collect()} == last
