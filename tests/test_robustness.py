@@ -99,6 +99,12 @@ def test_filled_mart_with_names_in_other_case_can_be_stored(spark, scratch):
         (3, 0): {"BAD_TEMPERATUR_4": 3.0, "bad_temperatur_2": 5.0}, (3, 15): {"BAD_TEMPERATUR_4": 3.0, "bad_temperatur_2": 5.0}}
 
 
+def test_recent_frame_with_names_in_other_case_can_be_stored(spark, scratch):
+    stored = _stored(features.recent_frame(spark, _mixed_case_mart(spark, scratch)), scratch)
+    assert {key: row.pop("latest_timestamp").minute for key, row in stored.items()} == {(1, 0): 15, (1, 15): 15, (2, 0): 0, (3, 0): 15, (3, 15): 15}
+    assert stored[2, 0] == {"Bad_Temperatur_3": 2.0} and stored[3, 0] == {"BAD_TEMPERATUR_4": 3.0, "bad_temperatur_2": 5.0}
+
+
 def test_latest_row_is_the_last_bucket_with_weather(spark, small_dir):
     last = {r.site_id: r.t for r in features.joined_weather(spark, small_dir).groupBy("site_id").agg(F.max("timestamp").alias("t")).collect()}
     assert {r.site_id: r.timestamp for r in features.latest_feature_row(spark, small_dir).collect()} == last
