@@ -115,35 +115,50 @@ def implausible_from_readings(readings: DataFrame, sensors: DataFrame) -> DataFr
     return implausible(staged)
 
 
-def reporting_intervals(readings: DataFrame, segment_seconds: int = 3600) -> DataFrame:
-    """Per sensor: number, lower median and maximum of seconds between distinct reading times.
+def reading_intervals(readings: DataFrame, segment_seconds: int = 3600) -> DataFrame:
+    """Microseconds between consecutive distinct reading times of every sensor, one row each (``us``).
+
+    Times are sorted per sensor and segment, so a busy sensor is dealt over
+    many tasks; repeated times differ by nothing and drop out.  The intervals
+    between segments come from the first and last time of each.
+    """
+    times = readings.dropna(subset=["sensor_id", "time"]).select(
+        "sensor_id", F.unix_micros("time").alias("at"), series.segment_of("time", segment_seconds).alias(series.SEG))
+    before = F.lag("at").over(Window.partitionBy("sensor_id", series.SEG).orderBy("at"))
+    inside = times.select("sensor_id", (F.col("at") - before).alias("us")).filter("us > 0")
+    ends = times.groupBy("sensor_id", series.SEG).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    last_before = F.lag("last").over(Window.partitionBy("sensor_id").orderBy(series.SEG))
+    return inside.unionByName(ends.select("sensor_id", (F.col("first") - last_before).alias("us")).filter("us is not null"))
+
+
+def interval_statistics(intervals: DataFrame) -> DataFrame:
+    """Per sensor: number, lower median and maximum of its intervals.
 
-    Consecutive differences come from the segment-parallel ``add_previous``.
-    The exact lower median is found in two passes so no sensor's
-    intervals are ever sorted in one task: first per whole second
-    (counts only), then inside the one second that holds the median.
+    The exact lower median is narrowed down from counts: the second that
+    holds it, the millisecond within, then the microsecond.  So no sensor's
+    intervals are ever sorted in one task.
     """
-    times = readings.select("sensor_id", "time").distinct()
-    prev = series.add_previous(times, ["sensor_id"], "time", ["time"], segment_seconds=segment_seconds)
-    iv = prev.filter(F.col("prev_time").isNotNull()).select(
-        "sensor_id", ((F.unix_micros("time") - F.unix_micros("prev_time"))).alias("us"))
-    counted = iv.groupBy("sensor_id", "us").agg(F.count(F.lit(1)).alias("c"))
-    per_sec = (counted.groupBy("sensor_id", F.floor(F.col("us") / 1_000_000).alias("sec"))
-               .agg(F.sum("c").alias("c")))
-    totals = per_sec.groupBy("sensor_id").agg(F.sum("c").alias("n"))
-    cum = Window.partitionBy("sensor_id").orderBy("sec").rowsBetween(Window.unboundedPreceding, 0)
-    per_sec = per_sec.join(totals, "sensor_id").withColumn("cum", F.sum("c").over(cum))
-    target = F.ceil(F.col("n") / 2)
-    med_sec = (per_sec.filter((F.col("cum") >= target) & (F.col("cum") - F.col("c") < target))
-               .select("sensor_id", "sec", "n", (target - (F.col("cum") - F.col("c"))).alias("rank_in_sec")))
-    inner = counted.withColumn("sec", F.floor(F.col("us") / 1_000_000)).join(med_sec, ["sensor_id", "sec"])
-    cum2 = Window.partitionBy("sensor_id").orderBy("us").rowsBetween(Window.unboundedPreceding, 0)
-    inner = inner.withColumn("cum", F.sum("c").over(cum2))
-    median = (inner.filter((F.col("cum") >= F.col("rank_in_sec")) & (F.col("cum") - F.col("c") < F.col("rank_in_sec")))
-              .select("sensor_id", "n", (F.col("us") / F.lit(1_000_000.0)).alias("median_s")))
-    mx = iv.groupBy("sensor_id").agg((F.max("us") / F.lit(1_000_000.0)).alias("max_s"))
-    return median.join(mx, "sensor_id").select("sensor_id", F.col("n").cast("long").alias("n_intervals"),
-                                                "median_s", "max_s")
+    whole = Window.partitionBy("sensor_id")
+    up_to = whole.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    kept = ["sensor_id", "n", "longest"]
+
+    def holding_rank(counts: DataFrame) -> DataFrame:
+        found = counts.withColumn("left", F.col("rank") - F.sum("c").over(up_to) + F.col("c")).filter("left between 1 and c")
+        return found.select(*kept, "bin", F.col("left").alias("rank"))
+
+    seconds = intervals.groupBy("sensor_id", F.expr("us div 1000000").alias("bin")).agg(F.count(F.lit(1)).alias("c"), F.max("us").alias("longest"))
+    median = holding_rank(seconds.withColumns({"n": F.sum("c").over(whole), "longest": F.max("longest").over(whole)})
+                          .withColumn("rank", F.expr("(n + 1) div 2")))
+    for wide, narrow in ((1_000_000, 1_000), (1_000, 1)):
+        inside = intervals.withColumn("bin", F.expr(f"us div {wide}")).join(median, ["sensor_id", "bin"])
+        median = holding_rank(inside.groupBy(*kept, "rank", F.expr(f"us div {narrow}").alias("bin")).agg(F.count(F.lit(1)).alias("c")))
+    return median.select("sensor_id", F.col("n").alias("n_intervals"), (F.col("bin") / F.lit(1_000_000.0)).alias("median_s"),
+                         (F.col("longest") / F.lit(1_000_000.0)).alias("max_s"))
+
+
+def reporting_intervals(readings: DataFrame, segment_seconds: int = 3600) -> DataFrame:
+    """Per sensor: number, lower median and maximum of seconds between distinct reading times."""
+    return interval_statistics(reading_intervals(readings, segment_seconds))
 
 
 def top_sensors_per_day(readings: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:

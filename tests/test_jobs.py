@@ -108,6 +108,18 @@ def test_reporting_intervals_lower_median(spark):
     assert (out["s"].n_intervals, out["s"].median_s, out["s"].max_s) == (5, 20.0, 2939.0)
 
 
+def test_a_busy_sensors_intervals_are_found_without_joining_its_readings(spark):
+    from hygrocast.operators import reports
+    df = spark.range(2000).selectExpr("timestamp_micros(id * 7000003 div 2 + id * id) as time", "'plug' as sensor_id")
+    times = [k * 7000003 // 2 + k * k for k in range(2000)]
+    gaps = sorted(b - a for a, b in zip(times, times[1:]))
+    found = reports.reading_intervals(df.unionByName(df), segment_seconds=60)
+    assert sorted(r.us for r in found.collect()) == gaps
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    row = reports.interval_statistics(found).first()
+    assert (row.n_intervals, row.median_s, row.max_s) == (1999, gaps[999] / 1e6, gaps[-1] / 1e6)
+
+
 def test_recent_frame_has_latest(spark, mid_dir):
     fr = fj.recent_frame(spark, mid_dir)
     pdf = fr.select("site_id", "timestamp", "latest_timestamp").toPandas()
