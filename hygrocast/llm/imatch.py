@@ -7,12 +7,14 @@ the sorted distinct terms that a text has in it are hashed.  Texts that differ
 somewhat still agree in the subsets that the difference leaves alone.
 
 So that a changed passage leaves many subsets alone in long texts as in
-short ones, a text is represented by the terms that come first in a random
-order of the lexicon, a fixed number of them.
+short ones, the lexicon is cut finer for texts with more terms.  A subset's
+hash is the sum of its terms' hashes, so fine subsets add up to coarse ones
+and texts of any length compare.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -21,9 +23,16 @@ from pyspark.sql import functions as F
 from hygrocast.jobs.common import store
 
 
+# Hashes of terms are added up modulo this.
+SUMS = 1 << 32
+
+
 @dataclass(frozen=True)
 class Settings:
-    """Terms are used by at least ``least`` documents and at most the share ``most`` of them."""
+    """Terms are used by at least ``least`` documents and at most the share ``most`` of them.
+
+    The lexicon has ``subsets`` subsets for texts of up to ``terms`` terms, and twice as many each time that number doubles.
+    """
 
     least: int = 2
     most: float = 0.05
@@ -37,12 +46,11 @@ def term_set(text: F.Column) -> F.Column:
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def first_terms(text: F.Column, frequent: list[int], count: int) -> F.Column:
-    """The ``count`` first terms of a text in the random order of the lexicon, without frequent ones if it has others."""
+def rarer_terms(text: F.Column, frequent: list[int]) -> F.Column:
+    """The terms of a text, without frequent ones if it has others."""
     terms = term_set(text)
     rarer = F.filter(terms, lambda t: ~t.isin(frequent)) if frequent else terms
-    kept = F.slice(F.sort_array(rarer), 1, count)
-    return F.when(F.size(kept) > 0, kept).otherwise(F.slice(F.sort_array(terms), 1, count))
+    return F.when(F.size(rarer) > 0, rarer).otherwise(terms)
 
 
 def lexicon(docs: DataFrame, settings: Settings) -> tuple[DataFrame, list[int]]:
@@ -58,29 +66,58 @@ def lexicon(docs: DataFrame, settings: Settings) -> tuple[DataFrame, list[int]]:
 
 
 def fingerprints(texts: DataFrame, keys: list[str], terms: str, known: DataFrame, settings: Settings) -> DataFrame:
-    """``keys`` and ``fingerprint`` from a column of first terms: a hash for each subset, ``-`` where it has no term.
+    """``keys`` and ``fingerprint`` from a column of terms: a hash for each subset, ``-`` where it has no term.
 
-    Texts without any term of the lexicon are told by the terms they have; a text without words has an empty fingerprint.
+    Texts without any term of the lexicon are told by the terms they have; texts without words have no row.
     """
-    rows = texts.select(*keys, F.explode(terms).alias("term"))
-    inside = rows.join(known, "term", "left_semi").groupBy(*keys).agg(F.collect_list("term").alias("inside"))
-    joined = texts.join(inside, keys, "left")
-    used = F.coalesce("inside", F.col(terms))
+    rows = texts.select(*keys, F.explode(terms).alias("term")).join(known.withColumn("known", F.lit(True)), "term", "left")
+    inside, others = (F.collect_list(F.when(c, F.col("term"))) for c in (F.col("known").isNotNull(), F.col("known").isNull()))
+    used = rows.groupBy(*keys).agg(inside.alias("inside"), others.alias("others")).select(
+        *keys, F.when(F.size("inside") > 0, F.col("inside")).otherwise(F.col("others")).alias("used"))
+    times = F.floor((F.size("used") - 1) / settings.terms)
+    doublings = F.when(times > 0, F.length(F.bin(times))).otherwise(0)
+    spread = used.select(*keys, (settings.subsets * F.pow(F.lit(2), doublings)).cast("int").alias("subsets"), F.explode("used").alias("term"))
+    sums = spread.groupBy(*keys, "subsets", F.pmod(F.xxhash64("term"), F.col("subsets")).cast("int").alias("subset")).agg(
+        F.pmod(F.sum(F.pmod(F.xxhash64("term", F.lit(1)), F.lit(SUMS))), F.lit(SUMS)).alias("hash"))
+    found = sums.groupBy(*keys, "subsets").agg(F.sort_array(F.collect_list(F.struct("subset", "hash"))).alias("found"))
+
+    def mark(x: F.Column, place: F.Column) -> F.Column:
+        before = F.when(place > 0, F.get("found", place - 1)["subset"]).otherwise(-1)
+        return F.concat(F.repeat(F.lit("- "), x["subset"] - before - 1), F.hex(x["hash"]))
+
+    rest = F.repeat(F.lit(" -"), F.col("subsets") - 1 - F.element_at("found", -1)["subset"])
+    return found.select(*keys, F.concat(F.array_join(F.transform("found", mark), " "), rest).alias("fingerprint"))
+
+
+def _given(value: F.Column, result: Callable[[F.Column], F.Column]) -> F.Column:
+    """``result`` of a value that is computed once, however often ``result`` uses it."""
+    return F.transform(F.array(value), result)[0]
+
+
+def _coarser(marks: F.Column, subsets: F.Column) -> F.Column:
+    """The marks of a text with the lexicon cut into ``subsets`` only."""
+    def number(mark: F.Column) -> F.Column:
+        return F.when(mark == "-", F.lit(0)).otherwise(F.conv(mark, 16, 10).cast("bigint"))
 
-    def own(subset: int) -> F.Column:
-        return F.filter("used", lambda t: F.pmod(F.xxhash64(t), F.lit(settings.subsets)) == subset)
+    def added(first: F.Column) -> F.Column:
+        parts = F.sequence(first, F.size(marks) - 1, subsets)
+        total = F.aggregate(parts, F.lit(0).cast("bigint"), lambda s, k: s + number(F.get(marks, k)))
+        empty = F.forall(parts, lambda k: F.get(marks, k) == "-")
+        return F.when(empty, "-").otherwise(F.hex(F.pmod(total, F.lit(SUMS))))
 
-    hashes = [own(k) for k in range(settings.subsets)]
-    marks = [F.when(F.size(h) > 0, F.hex(F.xxhash64(F.sort_array(h)))).otherwise("-") for h in hashes]
-    return joined.select(*keys, F.array_distinct(used).alias("used")).select(
-        *keys, F.when(F.size("used") > 0, F.concat_ws(" ", *marks)).otherwise("").alias("fingerprint"))
+    return F.when(F.size(marks) == subsets, marks).otherwise(F.transform(F.sequence(F.lit(0), subsets - 1), added))
 
 
 def likeness(a: F.Column, b: F.Column) -> F.Column:
     """Share of the subsets with terms in either text in which both fingerprints agree; 1 for equal ones."""
-    pairs = F.zip_with(F.split(a, " "), F.split(b, " "), lambda x, y: F.when((x == "-") & (y == "-"), None).otherwise((x == y).cast("double")))
-    told = F.filter(pairs, lambda x: x.isNotNull())
-    share = F.aggregate(told, F.lit(0.0), lambda s, x: s + x) / F.greatest(F.size(told), F.lit(1))
+    def told(both: F.Column) -> F.Column:
+        subsets = F.least(F.size(both["a"]), F.size(both["b"]))
+        pairs = F.zip_with(_coarser(both["a"], subsets), _coarser(both["b"], subsets),
+                           lambda x, y: F.when((x == "-") & (y == "-"), None).otherwise((x == y).cast("double")))
+        return F.filter(pairs, lambda x: x.isNotNull())
+
+    agreeing = _given(F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b")), told)
+    share = _given(agreeing, lambda t: F.aggregate(t, F.lit(0.0), lambda s, x: s + x) / F.greatest(F.size(t), F.lit(1)))
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(share)
 
 
@@ -123,15 +160,17 @@ def compare_edited(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     paired = with_next(docs).select("doc_id", "next_id", F.length("text").cast("bigint").alias("n_chars"), "text", edited.alias("edited"))
     narrow = store(paired.select(
         "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        first_terms(F.col("text"), frequent, settings.terms).alias("own"),
-        first_terms(F.col("edited"), frequent, settings.terms).alias("changed")), docs.sparkSession, "first_terms")
+        rarer_terms(F.col("text"), frequent).alias("own"),
+        rarer_terms(F.col("edited"), frequent).alias("changed")), docs.sparkSession, "rarer_terms")
     sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("own").alias("terms")), F.struct(F.lit(1).alias("side"), F.col("changed").alias("terms"))))
     marked = store(fingerprints(narrow.select("doc_id", sides.alias("s")).select("doc_id", "s.*").dropDuplicates(["doc_id", "side"]),
                                 ["doc_id", "side"], "terms", known, settings), docs.sparkSession, "fingerprints")
     own = marked.filter("side = 0").select("doc_id", "fingerprint")
     changed = marked.filter("side = 1").select("doc_id", F.col("fingerprint").alias("edited_fingerprint"))
     following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return narrow.join(own, "doc_id", "left").join(changed, "doc_id", "left").join(following, "next_id", "left").select(
+    told = narrow.join(own, "doc_id", "left").join(changed, "doc_id", "left").join(following, "next_id", "left").fillna(
+        "", ["fingerprint", "edited_fingerprint"]).withColumn("next_fingerprint", F.when(F.col("next_id").isNotNull(), F.coalesce("next_fingerprint", F.lit(""))))
+    return told.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         F.coalesce(likeness(F.col("fingerprint"), F.col("next_fingerprint")), F.lit(0.0)).alias("near_next"))

@@ -90,6 +90,20 @@ def test_fingerprints(docs, texts, none):
     assert imatch.compare_edited(none).count() == 0
 
 
+def test_fingerprints_tell_every_term_of_a_long_text(spark):
+    words = [f"w{k}" for k in range(2000)]
+    one_changed = [*words[:1999], "w2000"]
+    rows = [(0, " ".join(words)), (1, " ".join(one_changed)), (2, " ".join(words[:1000])), (3, " ".join(words[1000:])), (4, "w2000 w0"), (5, "")]
+    settings = imatch.Settings(most=1.0)
+    made = {r.doc_id: r for r in imatch.compare_edited(spark.createDataFrame(rows, "doc_id bigint, text string"), settings).collect()}
+    assert made[0].fingerprint != made[1].fingerprint
+    assert 0.99 < made[1].near_next < 1
+    # Half the words: compared with the lexicon cut as coarsely as for the shorter text.
+    assert 0.2 < made[2].near_next < 0.8
+    assert made[5].fingerprint == "" and made[5].near_next == 0
+
+
+
 def test_texts_shorter_than_any_passage(spark):
     rows = spark.createDataFrame([(1, "two words"), (2, None), (3, "two words")], "doc_id long, text string").coalesce(1)
     assert sorted((r.doc_id, r.n_words, r.n_removed) for r in repeats.remove_repeats(rows).collect()) == [(1, 2, 0), (2, 0, 0), (3, 2, 0)]
