@@ -19,10 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
+MONTH_SECONDS = 30 * DAY_SECONDS
 SEG = "_seg"
 POS = "_pos"
 COUNT = "_n"
@@ -96,6 +99,46 @@ def forward_backward_fill(df: DataFrame, keys: Sequence[str], ts: str,
     return fill_and_position(df, keys, ts, cols, False, segment_seconds)
 
 
+def fill_wide(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str],
+              segment_seconds: int = MONTH_SECONDS) -> DataFrame:
+    """``forward_backward_fill`` for frames with very many columns, of which it returns ``keys``, ``ts`` and ``cols``.
+
+    Windows and aggregates cost Spark more with every column they have, so
+    segments are filled as Arrow tables.  Each gets a row ahead of its own
+    with what it starts from: the last values before it or, where there are
+    none, the first of the series.
+    """
+    keys, cols = list(keys), list(cols)
+    d = df.select(*keys, ts, *cols).dropna(subset=[*keys, ts]).withColumn(SEG, segment_of(ts, segment_seconds))
+
+    def ends(rows: pa.Table) -> pa.Table:
+        """The first and the last value of every column, as two rows."""
+        rows = rows.sort_by(ts)
+        two = rows.take([0, rows.num_rows - 1])
+        for c in cols:
+            known = rows[c].drop_null()
+            values = known.take([0, len(known) - 1]) if len(known) else pa.nulls(2, rows[c].type)
+            two = two.set_column(two.column_names.index(c), two.schema.field(c), values)
+        return two
+
+    def starts(rows: pa.Table) -> pa.Table:
+        """What each segment of a series starts from, as a row without a time."""
+        rows = rows.sort_by([(SEG, "ascending"), (ts, "ascending")])
+        firsts = list(range(0, rows.num_rows, 2))
+        out = {c: rows[c].take(firsts) for c in [*keys, SEG]} | {ts: pa.nulls(len(firsts), rows[ts].type)}
+        for c in cols:
+            before = pa.chunked_array([pa.nulls(1, rows[c].type), *rows[c].slice(0, rows.num_rows - 1).chunks])
+            out[c] = pc.coalesce(pc.fill_null_forward(before), pc.fill_null_backward(rows[c])).take(firsts)
+        return pa.table([out[c] for c in rows.column_names], schema=rows.schema)
+
+    def filled(rows: pa.Table) -> pa.Table:
+        rows = rows.take(pc.sort_indices(rows, [(ts, "ascending")], null_placement="at_start"))
+        return pa.table([pc.fill_null_forward(rows[c]) if c in cols else rows[c] for c in rows.column_names], schema=rows.schema).slice(1)
+
+    carried = d.groupBy(*keys, SEG).applyInArrow(ends, d.schema).groupBy(*keys).applyInArrow(starts, d.schema)
+    return d.unionByName(carried).groupBy(*keys, SEG).applyInArrow(filled, d.schema).drop(SEG)
+
+
 def last_known(asked: DataFrame, facts: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str]) -> DataFrame:
     """The last value of each of ``cols`` at or before every time asked for (an as-of join).
 

@@ -4,6 +4,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from hygrocast.jobs import features
 from hygrocast.operators import series
 from hygrocast.plans import features as fx
 
@@ -101,3 +102,24 @@ def test_chronological_split_sizes(spark):
     assert {(r.site_id, r.split): r["count"] for r in gapped}[(1, "test")] == 1
     first_test = fx.chronological_split(df).filter((F.col("site_id") == 1) & (F.col("split") == "test"))
     assert first_test.agg(F.min("timestamp")).first()[0] == _ts(15 * 8)
+
+
+def test_wide_frames_are_filled_like_single_columns(spark):
+    rnd = random.Random(11)
+    rows = []
+    for key in (1, 2, 3):
+        for day in rnd.sample(range(40), 12):
+            for minute in (0, 15, 600):
+                cells = [rnd.choice([None, None, None, float("nan"), rnd.random()]) for _ in range(4)]
+                rows.append((key, _ts(day * 1440 + minute), *cells, None))
+    cols = list("abcde")
+    df = spark.createDataFrame(rows, "site long, ts timestamp_ntz, " + ", ".join(f"{c} double" for c in cols))
+    wanted = sorted(map(str, series.forward_backward_fill(df, ["site"], "ts", cols).collect()))
+    for days in (1, 3, 30):
+        assert sorted(map(str, series.fill_wide(df, ["site"], "ts", cols, days * series.DAY_SECONDS).collect())) == wanted
+
+
+def test_wide_frames_are_not_filled_column_by_column(spark):
+    df = spark.range(3).select("id", F.current_timestamp().cast("timestamp_ntz").alias("timestamp"), *[F.lit(1.0).alias(f"sensor {k}") for k in range(40)])
+    plan = features.filled_sensors(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
