@@ -105,6 +105,11 @@ def test_recent_frame_with_names_in_other_case_can_be_stored(spark, scratch):
     assert stored[2, 0] == {"Bad_Temperatur_3": 2.0} and stored[3, 0] == {"BAD_TEMPERATUR_4": 3.0, "bad_temperatur_2": 5.0}
 
 
+def test_recent_frame_is_not_filled_column_by_column(spark, small_dir):
+    plan = features.recent_frame(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "max_by" not in plan
+
+
 def test_latest_row_is_the_last_bucket_with_weather(spark, small_dir):
     last = {r.site_id: r.t for r in features.joined_weather(spark, small_dir).groupBy("site_id").agg(F.max("timestamp").alias("t")).collect()}
     assert {r.site_id: r.timestamp for r in features.latest_feature_row(spark, small_dir).collect()} == last
