@@ -100,16 +100,18 @@ def forward_backward_fill(df: DataFrame, keys: Sequence[str], ts: str,
 
 
 def fill_wide(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str],
-              segment_seconds: int = MONTH_SECONDS) -> DataFrame:
+              segment_seconds: int = MONTH_SECONDS, latest: str | None = None) -> DataFrame:
     """``forward_backward_fill`` for frames with very many columns, of which it returns ``keys``, ``ts`` and ``cols``.
 
+    If ``latest`` names a further column, it tells the last time of each series.
+
     Windows and aggregates cost Spark more with every column they have, so
     segments are filled as Arrow tables.  Each gets a row ahead of its own
     with what it starts from: the last values before it or, where there are
     none, the first of the series.
     """
     keys, cols = list(keys), list(cols)
-    d = df.select(*keys, ts, *cols).dropna(subset=[*keys, ts]).withColumn(SEG, segment_of(ts, segment_seconds))
+    d = df.select(*keys, ts, *cols, *([F.col(ts).alias(latest)] if latest else [])).dropna(subset=[*keys, ts]).withColumn(SEG, segment_of(ts, segment_seconds))
 
     def ends(rows: pa.Table) -> pa.Table:
         """The first and the last value of every column, as two rows."""
@@ -126,6 +128,8 @@ def fill_wide(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str],
         rows = rows.sort_by([(SEG, "ascending"), (ts, "ascending")])
         firsts = list(range(0, rows.num_rows, 2))
         out = {c: rows[c].take(firsts) for c in [*keys, SEG]} | {ts: pa.nulls(len(firsts), rows[ts].type)}
+        if latest:
+            out[latest] = pa.repeat(rows[ts][-1], len(firsts))
         for c in cols:
             before = pa.chunked_array([pa.nulls(1, rows[c].type), *rows[c].slice(0, rows.num_rows - 1).chunks])
             out[c] = pc.coalesce(pc.fill_null_forward(before), pc.fill_null_backward(rows[c])).take(firsts)
@@ -133,7 +137,10 @@ def fill_wide(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str],
 
     def filled(rows: pa.Table) -> pa.Table:
         rows = rows.take(pc.sort_indices(rows, [(ts, "ascending")], null_placement="at_start"))
-        return pa.table([pc.fill_null_forward(rows[c]) if c in cols else rows[c] for c in rows.column_names], schema=rows.schema).slice(1)
+        out = {c: pc.fill_null_forward(rows[c]) if c in cols else rows[c] for c in rows.column_names}
+        if latest:
+            out[latest] = pa.repeat(rows[latest][0], rows.num_rows)
+        return pa.table(list(out.values()), schema=rows.schema).slice(1)
 
     carried = d.groupBy(*keys, SEG).applyInArrow(ends, d.schema).groupBy(*keys).applyInArrow(starts, d.schema)
     return d.unionByName(carried).groupBy(*keys, SEG).applyInArrow(filled, d.schema).drop(SEG)

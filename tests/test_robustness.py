@@ -110,6 +110,13 @@ def test_recent_frame_is_not_filled_column_by_column(spark, small_dir):
     assert "Window" not in plan and "max_by" not in plan
 
 
+def test_recent_frame_gets_its_latest_times_without_a_join(spark, small_dir):
+    frame = features.recent_frame(spark, small_dir)
+    assert "Join" not in frame._jdf.queryExecution().optimizedPlan().toString()
+    latest = {r.site_id: r.t for r in frame.groupBy("site_id").agg(F.max("timestamp").alias("t")).collect()}
+    assert {(r.site_id, r.latest_timestamp) for r in frame.select("site_id", "latest_timestamp").distinct().collect()} == set(latest.items())
+
+
 def test_latest_row_is_the_last_bucket_with_weather(spark, small_dir):
     last = {r.site_id: r.t for r in features.joined_weather(spark, small_dir).groupBy("site_id").agg(F.max("timestamp").alias("t")).collect()}
     assert {r.site_id: r.timestamp for r in features.latest_feature_row(spark, small_dir).collect()} == last
