@@ -46,47 +46,65 @@ def term_set(text: F.Column) -> F.Column:
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def rarer_terms(text: F.Column, frequent: list[int]) -> F.Column:
-    """The terms of a text, without frequent ones if it has others."""
-    terms = term_set(text)
+def rarer_terms(terms: F.Column, frequent: list[int]) -> F.Column:
+    """The terms without frequent ones if there are others."""
     rarer = F.filter(terms, lambda t: ~t.isin(frequent)) if frequent else terms
-    return F.when(F.size(rarer) > 0, rarer).otherwise(terms)
+    return _given(rarer, lambda r: F.when(F.size(r) > 0, r).otherwise(terms))
 
 
-def lexicon(docs: DataFrame, settings: Settings) -> tuple[DataFrame, list[int]]:
-    """Terms that at least ``least`` documents use, and the frequent ones, whose number no corpus size raises.
+def lexicon(docs: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Terms that at least ``least`` documents use, each document's terms that fewer use, and the frequent ones.
 
-    If texts have t distinct terms on average, at most t / ``most`` terms can be frequent.
+    No corpus size raises the number of frequent terms: if texts have t distinct terms on average, at most t / ``most`` can be frequent.
+    The terms outside the lexicon are few beside all those of the texts, so looking them up by document moves little data.
     """
-    terms = docs.select(F.explode(term_set(F.col("text"))).alias("term"))
-    counted = store(terms.groupBy("term").count().filter(F.col("count") >= settings.least), docs.sparkSession, "term_counts")
+    spark = docs.sparkSession
+    terms = docs.select("doc_id", F.explode(term_set(F.col("text"))).alias("term"))
+    counted = store(terms.groupBy("term").agg(F.count(F.lit(1)).alias("count"), F.min("doc_id").alias("doc_id")), spark, "term_counts")
     many = docs.count() * settings.most
     frequent = [r["term"] for r in counted.filter((F.col("count") > many) & (F.col("count") > settings.least)).select("term").collect()]
-    return counted.select("term"), frequent
+    outside = counted.filter(F.col("count") < settings.least)
+    if settings.least > 2:
+        outside = terms.join(outside.select("term"), "term")
+    rare = store(outside.groupBy("doc_id").agg(F.collect_list("term").alias("rare")), spark, "rare_terms")
+    return counted.filter(F.col("count") >= settings.least).select("term"), rare, frequent
 
 
-def fingerprints(texts: DataFrame, keys: list[str], terms: str, known: DataFrame, settings: Settings) -> DataFrame:
-    """``keys`` and ``fingerprint`` from a column of terms: a hash for each subset, ``-`` where it has no term.
+def used_terms(terms: F.Column, outside: F.Column, frequent: list[int]) -> F.Column:
+    """The terms that tell a text: those of the lexicon, or all it has if none are."""
+    return _given(rarer_terms(terms, frequent), lambda t: _given(F.array_except(t, outside), lambda u: F.when(F.size(u) > 0, u).otherwise(t)))
 
-    Texts without any term of the lexicon are told by the terms they have; texts without words have no row.
-    """
-    rows = texts.select(*keys, F.explode(terms).alias("term")).join(known.withColumn("known", F.lit(True)), "term", "left")
-    inside, others = (F.collect_list(F.when(c, F.col("term"))) for c in (F.col("known").isNotNull(), F.col("known").isNull()))
-    used = rows.groupBy(*keys).agg(inside.alias("inside"), others.alias("others")).select(
-        *keys, F.when(F.size("inside") > 0, F.col("inside")).otherwise(F.col("others")).alias("used"))
-    times = F.floor((F.size("used") - 1) / settings.terms)
-    doublings = F.when(times > 0, F.length(F.bin(times))).otherwise(0)
-    spread = used.select(*keys, (settings.subsets * F.pow(F.lit(2), doublings)).cast("int").alias("subsets"), F.explode("used").alias("term"))
-    sums = spread.groupBy(*keys, "subsets", F.pmod(F.xxhash64("term"), F.col("subsets")).cast("int").alias("subset")).agg(
-        F.pmod(F.sum(F.pmod(F.xxhash64("term", F.lit(1)), F.lit(SUMS))), F.lit(SUMS)).alias("hash"))
-    found = sums.groupBy(*keys, "subsets").agg(F.sort_array(F.collect_list(F.struct("subset", "hash"))).alias("found"))
 
-    def mark(x: F.Column, place: F.Column) -> F.Column:
-        before = F.when(place > 0, F.get("found", place - 1)["subset"]).otherwise(-1)
-        return F.concat(F.repeat(F.lit("- "), x["subset"] - before - 1), F.hex(x["hash"]))
+def fingerprint(terms: F.Column, settings: Settings) -> F.Column:
+    """A hash for each subset of the lexicon, ``-`` where ``terms`` has none of it; empty without terms."""
+    def subsets(terms: F.Column) -> F.Column:
+        times = F.floor((F.size(terms) - 1) / settings.terms)
+        doublings = F.when(times > 0, F.length(F.bin(times))).otherwise(0)
+        return (settings.subsets * F.pow(F.lit(2), doublings)).cast("int")
+
+    def placed(terms: F.Column, subsets: F.Column) -> F.Column:
+        return F.sort_array(F.transform(terms, lambda t: F.struct(
+            F.pmod(F.xxhash64(t), subsets).cast("int").alias("subset"), F.pmod(F.xxhash64(t, F.lit(1)), F.lit(SUMS)).alias("hash"))))
+
+    def starts(place: F.Column) -> F.Column:
+        """Where each subset's terms begin."""
+        return F.filter(F.sequence(F.lit(0), F.size(place) - 1),
+                        lambda k: (k == 0) | (F.get(place, k)["subset"] != F.get(place, k - 1)["subset"]))
+
+    def marks(place: F.Column, starts: F.Column, subsets: F.Column) -> F.Column:
+        def mark(start: F.Column, k: F.Column) -> F.Column:
+            end = F.coalesce(F.get(starts, k + 1), F.size(place))
+            total = F.aggregate(F.sequence(start, end - 1), F.lit(0).cast("bigint"), lambda s, i: s + F.get(place, i)["hash"])
+            before = F.when(start > 0, F.get(place, start - 1)["subset"]).otherwise(-1)
+            return F.concat(F.repeat(F.lit("- "), F.get(place, start)["subset"] - before - 1), F.hex(F.pmod(total, F.lit(SUMS))))
+
+        return F.concat(F.array_join(F.transform(starts, mark), " "), F.repeat(F.lit(" -"), subsets - 1 - F.element_at(place, -1)["subset"]))
 
-    rest = F.repeat(F.lit(" -"), F.col("subsets") - 1 - F.element_at("found", -1)["subset"])
-    return found.select(*keys, F.concat(F.array_join(F.transform("found", mark), " "), rest).alias("fingerprint"))
+    def told(terms: F.Column) -> F.Column:
+        found = _given(subsets(terms), lambda n: _given(placed(terms, n), lambda p: _given(starts(p), lambda s: marks(p, s, n))))
+        return F.when(F.size(terms) > 0, found).otherwise("")
+
+    return _given(terms, told)
 
 
 def _given(value: F.Column, result: Callable[[F.Column], F.Column]) -> F.Column:
@@ -121,27 +139,40 @@ def likeness(a: F.Column, b: F.Column) -> F.Column:
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(share)
 
 
-def with_next(docs: DataFrame, stretches: int = 4096) -> DataFrame:
-    """Add ``next_id`` and ``next_text``: the document with the next smaller ``doc_id``, for the smallest the largest.
+def with_next(docs: DataFrame, rare: DataFrame, described: Callable[[DataFrame], DataFrame], stretches: int = 4096) -> DataFrame:
+    """Each document with its ``rare`` terms, and the document with the next smaller ``doc_id``, for the smallest the largest.
+
+    ``described`` adds columns to ``doc_id``, ``text`` and ``rare``.  All but
+    ``doc_id`` are also given for the next document, as ``next_`` columns.
 
-    Documents are dealt out by stretches of ids, so that neighbours meet
-    without sorting all in one place.  The first of each stretch is copied to
-    the end of the one above it; there are at most ``stretches`` such copies.
+    Documents are dealt out by stretches of ids that hold about as many each,
+    so that neighbours meet without sorting all in one place.  The first of
+    each stretch is copied to the end of the one above it; there are at most
+    ``stretches`` such copies.  Rare terms travel as rows of their own, ahead
+    of their document's text, so that texts are shuffled only once.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    if not n:
-        return docs.select("*", F.lit(None).cast("bigint").alias("next_id"), F.lit(None).cast("string").alias("next_text"))
-    width = max(1, -(-(high - low + 1) // max(1, min(stretches, n // 256))))
-    placed = docs.select("doc_id", "text", F.floor((F.col("doc_id") - low) / F.lit(width)).alias("stretch"), F.lit(False).alias("copy"))
-    heads = placed.groupBy("stretch").agg(F.max("doc_id").alias("doc_id")).collect()
+    n = docs.count()
+    parts = max(1, min(stretches, n // 256))
+    bounds = docs.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 8 * stretches)).first()[0] or []
+    bounds = sorted(set(bounds))
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    limits = F.lit(bounds) if bounds else F.array().cast("array<bigint>")
+    # Binary search: how many bounds lie below the id.
+    stretch = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(limits, at + step - 1) < F.col("doc_id"), at + step).otherwise(at))
+    rows = docs.select("doc_id", "text", F.lit(None).cast("array<bigint>").alias("rare"), F.lit(True).alias("is_text")).unionByName(
+        rare.select("doc_id", F.lit(None).cast("string").alias("text"), "rare", F.lit(False).alias("is_text")))
+    heads = docs.groupBy(stretch.alias("stretch")).agg(F.max("doc_id").alias("doc_id")).collect()
     heads = sorted((r["stretch"], r["doc_id"]) for r in heads if r["doc_id"] is not None)
-    above = [s for s, _ in heads[1:]] + [heads[0][0]]
-    targets = docs.sparkSession.createDataFrame([(d, s) for (_, d), s in zip(heads, above, strict=True)], "doc_id bigint, stretch bigint")
-    copies = docs.select("doc_id", "text").join(F.broadcast(targets), "doc_id").select("doc_id", "text", "stretch", F.lit(True).alias("copy"))
-    order = Window.partitionBy("stretch").orderBy("copy", F.desc("doc_id"))
-    both = placed.unionByName(copies)
-    return both.select("doc_id", "text", "copy", F.lead("doc_id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text")).filter(
-        ~F.col("copy")).drop("copy")
+    above = [s for s, _ in heads[1:]] + [s for s, _ in heads[:1]]
+    targets = docs.sparkSession.createDataFrame([(d, s) for (_, d), s in zip(heads, above, strict=True)], "doc_id bigint, stretch int")
+    copies = rows.join(F.broadcast(targets), "doc_id").withColumn("copy", F.lit(True))
+    order = Window.partitionBy("stretch").orderBy("copy", F.desc("doc_id"), "is_text")
+    latest = F.last(F.when(~F.col("is_text"), F.struct("doc_id", "rare")), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    told = rows.withColumns({"stretch": stretch, "copy": F.lit(False)}).unionByName(copies).withColumn("latest", latest).filter("is_text")
+    own = F.when(F.col("latest.doc_id") == F.col("doc_id"), F.col("latest.rare")).otherwise(F.array().cast("array<bigint>"))
+    both = described(told.select("stretch", "copy", "is_text", "doc_id", "text", own.alias("rare")))
+    following = {f"next_{c}": F.lead(c).over(order) for c in both.columns if c not in ("stretch", "copy", "is_text", "doc_id")}
+    return both.withColumns(following).filter(~F.col("copy")).drop("copy", "is_text")
 
 
 def compare_edited(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -152,24 +183,33 @@ def compare_edited(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     edited text (``near_edited``) and of the next document (``near_next``).
     Null texts count as empty.  ``doc_id`` should tell rows apart; of rows
     that repeat one, each is reported.
+
+    Texts without any term of the lexicon are told by the terms they have.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    known, frequent = lexicon(docs, settings)
+    known, rare, frequent = lexicon(docs, settings)
+    none = F.array().cast("array<bigint>")
+
+    def described(texts: DataFrame) -> DataFrame:
+        return texts.withColumn("terms", term_set(F.col("text"))).withColumn(
+            "fingerprint", fingerprint(used_terms(F.col("terms"), F.col("rare"), frequent), settings))
+
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - third), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), third))
-    paired = with_next(docs).select("doc_id", "next_id", F.length("text").cast("bigint").alias("n_chars"), "text", edited.alias("edited"))
-    narrow = store(paired.select(
-        "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        rarer_terms(F.col("text"), frequent).alias("own"),
-        rarer_terms(F.col("edited"), frequent).alias("changed")), docs.sparkSession, "rarer_terms")
-    sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("own").alias("terms")), F.struct(F.lit(1).alias("side"), F.col("changed").alias("terms"))))
-    marked = store(fingerprints(narrow.select("doc_id", sides.alias("s")).select("doc_id", "s.*").dropDuplicates(["doc_id", "side"]),
-                                ["doc_id", "side"], "terms", known, settings), docs.sparkSession, "fingerprints")
-    own = marked.filter("side = 0").select("doc_id", "fingerprint")
-    changed = marked.filter("side = 1").select("doc_id", F.col("fingerprint").alias("edited_fingerprint"))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    told = narrow.join(own, "doc_id", "left").join(changed, "doc_id", "left").join(following, "next_id", "left").fillna(
-        "", ["fingerprint", "edited_fingerprint"]).withColumn("next_fingerprint", F.when(F.col("next_id").isNotNull(), F.coalesce("next_fingerprint", F.lit(""))))
+    paired = with_next(docs, rare, described).withColumn("edited", edited).select(
+        "stretch", "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "next_fingerprint",
+        term_set(F.col("edited")).alias("changed"), F.concat("rare", F.coalesce("next_rare", none)).alias("outside"),
+        F.concat("terms", F.coalesce("next_terms", none)).alias("terms"))
+    # Words cut by the edit may be in neither text, so they are looked up.  Both uses of ``paired`` read the same columns: its texts are shuffled once.
+    new = F.array_except("changed", F.concat("terms", "outside"))
+    # ``at`` is never null, so that no filter on nulls makes the two uses differ.  Equal ids are told as a range: as a second key they
+    # would have the texts shuffled again.
+    found = paired.select("stretch", "doc_id", F.explode(new).alias("term")).join(known, "term").groupBy("stretch", "doc_id").agg(
+        F.collect_set("term").alias("found")).select(F.coalesce("stretch", F.lit(-1)).alias("at"), F.col("doc_id").alias("id"), "found")
+    same = (F.col("stretch") == F.col("at")) & F.col("doc_id").between(F.col("id"), F.col("id"))
+    unknown = F.array_except(new, F.coalesce("found", none))
+    told = paired.join(found, same, "left").withColumn(
+        "edited_fingerprint", fingerprint(used_terms(F.col("changed"), F.concat("outside", unknown), frequent), settings))
     return told.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),

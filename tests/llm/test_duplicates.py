@@ -1,5 +1,6 @@
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -103,6 +104,33 @@ def test_fingerprints_tell_every_term_of_a_long_text(spark):
     assert made[5].fingerprint == "" and made[5].near_next == 0
 
 
+@pytest.mark.parametrize("least", [2, 3])
+@pytest.mark.parametrize("others", [[], ["three"], ["three", "three f", "one", "two f"]])
+def test_words_cut_by_an_edit_count_as_in_any_text(spark, least, others):
+    # Document 9, edited with the beginning of document 8, becomes document 1: "three" and "f" are in neither text.
+    texts = {9: "one two thqqqqq", 8: "ree fgh and so on", 1: "one two three f"} | {20 + k: t for k, t in enumerate(others)}
+    settings = imatch.Settings(least=least, most=1.0)
+    made = {r.doc_id: r for r in imatch.compare_edited(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), settings).collect()}
+    assert made[9].edited_sha256 == hashlib.sha256(texts[1].encode()).hexdigest()
+    assert made[9].edited_fingerprint == made[1].fingerprint != ""
+
+
+def test_fingerprints_shuffle_texts_once(spark):
+    texts = [(9, "one two thqqqqq"), (8, "ree fgh and so on"), (1, "one two three f"), (0, "three")]
+    made = imatch.compare_edited(spark.createDataFrame(texts, "doc_id bigint, text string"), imatch.Settings(most=1.0))
+    made.collect()
+    plan = made._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"\+- Exchange hashpartitioning\(stretch#\d+, \d+\)", plan)) == plan.count("ReusedExchange") == 1
+
+
+def test_an_outlying_id_leaves_stretches_even(spark):
+    rows = spark.range(2000).selectExpr("if(id = 1999, 1000000000000000, id) AS doc_id", "cast(id AS string) AS text")
+    none = spark.createDataFrame([], "doc_id bigint, rare array<bigint>")
+    made = imatch.with_next(rows, none, lambda texts: texts).select("doc_id", "stretch", "next_text").collect()
+    assert {r.doc_id: r.next_text for r in made} == {k: str((k - 1) % 2000) for k in range(1999)} | {10**15: "1998"}
+    assert max(Counter(r.stretch for r in made).values()) < 400
+
+
 
 def test_texts_shorter_than_any_passage(spark):
     rows = spark.createDataFrame([(1, "two words"), (2, None), (3, "two words")], "doc_id long, text string").coalesce(1)
